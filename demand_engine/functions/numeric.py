@@ -30,7 +30,7 @@ def round_half_even_exact(c: str | Column, places: int) -> Column:
     c = col_(c)
     pattern = "0" if places == 0 else "0." + "0" * places
     return F.when(c.isNull(), F.lit(None).cast("double")).otherwise(
-        F.format_number(c, pattern).cast("double"))
+        F.call_function("format_number", c, F.lit(pattern)).cast("double"))
 
 
 def round_scaled(c: str | Column, places: int) -> Column:

@@ -12,12 +12,28 @@ from ..sources.tables import Tables
 def shape(df: DataFrame, columns: str) -> DataFrame:
     """Select ``"name type, name type, ..."`` in that order, casting each column."""
     out = []
-    for part in columns.split(","):
+    for part in _split_top_level(columns):
         name, typ = part.strip().split(" ", 1)
         out.append(F.col(name).cast(typ.strip()).alias(name))
     return df.select(*out)
 
 
+def _split_top_level(spec: str) -> list[str]:
+    parts, depth, cur = [], 0, []
+    for ch in spec:
+        if ch == "<":
+            depth += 1
+        elif ch == ">":
+            depth -= 1
+        if ch == "," and depth == 0:
+            parts.append("".join(cur))
+            cur = []
+        else:
+            cur.append(ch)
+    parts.append("".join(cur))
+    return [p for p in parts if p.strip()]
+
+
 def tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
 
