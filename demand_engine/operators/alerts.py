@@ -264,3 +264,17 @@ def upsert_rules(rules: DataFrame, requests: DataFrame, users: DataFrame):
     other = req.where(~F.col("action").isin("add", "remove") | F.col("action").isNull()).select(
         "request_id", "action", F.lit("unknown_action").alias("reason"))
     return snapshot, rejected_adds.unionByName(rejected_removes).unionByName(other)
+
+
+def run_series_values(snapshots: DataFrame) -> DataFrame:
+    """Per forecast run and series: ``last`` and ``prev`` values of its two highest weeks.
+
+    Copies of a row count once; null and NaN values are dropped.
+    """
+    rows = (snapshots.where(F.col("predicted_orders").isNotNull() & ~F.isnan("predicted_orders"))
+            .select("run_id", *K, "week", "predicted_orders").dropDuplicates(["run_id", *K, "week"]))
+    w = Window.partitionBy("run_id", *K).orderBy(F.col("week").desc())
+    top = rows.withColumn("_rn", F.row_number().over(w)).where("_rn <= 2")
+    return top.groupBy("run_id", *K).agg(
+        F.max(F.when(F.col("_rn") == 1, F.col("predicted_orders"))).alias("last"),
+        F.max(F.when(F.col("_rn") == 2, F.col("predicted_orders"))).alias("prev"))

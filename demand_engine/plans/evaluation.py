@@ -55,3 +55,11 @@ def residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     out = ev.residual_diagnostics(baseline_predictions(spark, data_dir), ["center_id", "meal_id"])
     return shape(out, "center_id bigint, meal_id bigint, n bigint, mean_e double, std_e double, "
                       "durbin_watson double, corr_p_abs_e double")
+
+
+def residual_normality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series: Shapiro-Wilk W and p-value of the forecast residuals (3..5000 values)."""
+    from ..operators.normality import normality_by_group
+    res = baseline_predictions(spark, data_dir).withColumn("e", F.col("actual") - F.col("predicted"))
+    return shape(normality_by_group(res, ["center_id", "meal_id"], "e"),
+                 "center_id bigint, meal_id bigint, n bigint, w double, p_value double")

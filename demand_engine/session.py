@@ -45,3 +45,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
+
+
+def scratch_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for intermediate files of one run.
+
+    It lies under the shared checkpoint folder when one is configured. Only a
+    local-mode session, where the driver is the only executor, may fall back
+    to a new folder on the local disk.
+    """
+    import tempfile
+    import uuid
+
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if path:
+        return f"{path.rstrip('/')}/{name}/{uuid.uuid4().hex}"
+    if spark.sparkContext.master.startswith("local"):
+        return tempfile.mkdtemp(prefix=f"{name}-")
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
