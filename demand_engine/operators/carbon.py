@@ -64,28 +64,24 @@ def _score(intensity: Column, waste_rate: Column, cp: CarbonParams) -> Column:
             + F.lit(20.0 * cp.renewable) + F.lit(float(cp.points)))
 
 
-def _per_unit_and_intensity(df: DataFrame, total: str, demand: str) -> DataFrame:
-    return (df.withColumn("per_unit", _positive_ratio(F.col(total) * 1000, F.col(demand)))
-            .withColumn("intensity", _positive_ratio(F.col(total) * 1000,
-                                                     F.col(demand) * DOLLARS_PER_UNIT)))
-
-
 def detailed_report(costs: DataFrame, stock: DataFrame, by: list[str],
                     cp: CarbonParams = CarbonParams(), f: str = "forecast") -> DataFrame:
     """Footprint in tonnes of the detailed plan, from its costs and daily timeline."""
     level = stock.groupBy(*by).agg(F.sum("inventory_level").alias("_level"))
-    u = F.coalesce(F.col("total_units"), F.lit(0)).cast("double")
-    df = (costs.join(level, by, "left")
-          .withColumn("_U", u)
-          .withColumn("_transport", F.col("_U") * cp.distance_km * cp.transport_factor / 1000)
-          .withColumn("_storage", F.col("_level") * cp.storage_factor / 1000)
-          .withColumn("_packaging", F.col("_U") * cp.packaging_factor / 1000)
-          .withColumn("_waste", F.col("waste") * WASTE_FACTOR / 1000)
-          .withColumn("_total", F.col("_transport") + F.col("_storage")
-                      + F.col("_packaging") + F.col("_waste"))
-          .withColumn("_D", F.coalesce(F.col("total_forecast"), F.lit(0.0))))
-    df = _per_unit_and_intensity(df, "_total", "_D")
-    df = df.withColumn("waste_rate", _positive_ratio(F.col("waste"), F.col("_U")))
+    units = F.coalesce(F.col("total_units"), F.lit(0)).cast("double")
+    transport = units * cp.distance_km * cp.transport_factor / 1000
+    storage = F.col("_level") * cp.storage_factor / 1000
+    packaging = units * cp.packaging_factor / 1000
+    waste = F.col("waste") * WASTE_FACTOR / 1000
+    df = costs.join(level, by, "left").select(
+        *by, units.alias("_U"), F.col("waste"), transport.alias("_transport"), storage.alias("_storage"),
+        packaging.alias("_packaging"), waste.alias("_waste"),
+        (transport + storage + packaging + waste).alias("_total"),
+        F.coalesce(F.col("total_forecast"), F.lit(0.0)).alias("_D"))
+    df = df.withColumns({
+        "per_unit": _positive_ratio(F.col("_total") * 1000, F.col("_D")),
+        "intensity": _positive_ratio(F.col("_total") * 1000, F.col("_D") * DOLLARS_PER_UNIT),
+        "waste_rate": _positive_ratio(F.col("waste"), F.col("_U"))})
     return df.select(
         *by,
         round_scaled("_transport", 2).alias("transport_t"),
@@ -103,16 +99,18 @@ def simple_report(plan: DataFrame, by: list[str], cp: CarbonParams = CarbonParam
     agg = plan.groupBy(*by).agg(F.sum("final_inventory").cast("double").alias("_U"),
                                 F.sum("spoilage_adjustment").alias("_spoil"),
                                 F.sum(f).alias("_D"))
-    df = (agg
-          .withColumn("transport_t", F.col("_U") * cp.distance_km * cp.transport_factor / 1000)
-          .withColumn("storage_t", F.col("_U") * 3.5 * cp.storage_factor / 1000)
-          .withColumn("packaging_t", F.col("_U") * cp.packaging_factor / 1000)
-          .withColumn("waste_t", F.when(F.col("_U") > 0, F.col("_spoil") * WASTE_FACTOR / 1000)
-                      .otherwise(F.lit(0.0)))
-          .withColumn("total_t", F.col("transport_t") + F.col("storage_t")
-                      + F.col("packaging_t") + F.col("waste_t")))
-    df = _per_unit_and_intensity(df, "total_t", "_D")
-    df = df.withColumn("waste_rate", _positive_ratio(F.col("_spoil"), F.col("_U")))
+    u = F.col("_U")
+    transport = u * cp.distance_km * cp.transport_factor / 1000
+    storage = u * 3.5 * cp.storage_factor / 1000
+    packaging = u * cp.packaging_factor / 1000
+    waste = F.when(u > 0, F.col("_spoil") * WASTE_FACTOR / 1000).otherwise(F.lit(0.0))
+    total = transport + storage + packaging + waste
+    df = agg.select(*by, "_U", "_spoil", "_D", transport.alias("transport_t"), storage.alias("storage_t"),
+                    packaging.alias("packaging_t"), waste.alias("waste_t"), total.alias("total_t"))
+    df = df.withColumns({
+        "per_unit": _positive_ratio(F.col("total_t") * 1000, F.col("_D")),
+        "intensity": _positive_ratio(F.col("total_t") * 1000, F.col("_D") * DOLLARS_PER_UNIT),
+        "waste_rate": _positive_ratio(F.col("_spoil"), u)})
     return df.select(*by, "transport_t", "storage_t", "packaging_t", "waste_t", "total_t",
                      "per_unit", "intensity", "waste_rate",
                      _score(F.col("intensity"), F.col("waste_rate"), cp).alias("score"))
@@ -126,20 +124,19 @@ def emissions_timeline(stock: DataFrame, by: list[str], cp: CarbonParams = Carbo
         F.sum("daily_spoilage").alias("daily_spoilage"))
     w_run = Window.partitionBy(*by).orderBy("day_of_year").rowsBetween(Window.unboundedPreceding, 0)
     w_all = Window.partitionBy(*by)
-    return (daily
-            .withColumn("week", (F.floor((F.col("day_of_year") - 1) / 7) + 1).cast("int"))
-            .withColumn("day", (F.pmod(F.col("day_of_year") - 1, F.lit(7)) + 1).cast("int"))
-            .withColumn("storage_kg", F.col("inventory_level") * cp.storage_factor)
-            .withColumn("transport_kg", F.col("daily_demand") * cp.transport_factor * TIMELINE_KM)
-            .withColumn("packaging_kg", F.col("daily_demand") * cp.packaging_factor)
-            .withColumn("waste_kg", F.col("daily_spoilage") * WASTE_FACTOR)
-            .withColumn("total_kg", F.col("storage_kg") + F.col("transport_kg")
-                        + F.col("packaging_kg") + F.col("waste_kg"))
-            .withColumn("cumulative_kg", F.sum("total_kg").over(w_run))
-            .withColumn("_max", F.max("total_kg").over(w_all))
-            .withColumn("risk_index", F.when(F.col("_max") > 0, F.lit(100.0) * F.col("total_kg") / F.col("_max"))
-                        .otherwise(F.lit(0.0)))
-            .drop("_max"))
+    storage = F.col("inventory_level") * cp.storage_factor
+    transport = F.col("daily_demand") * cp.transport_factor * TIMELINE_KM
+    packaging = F.col("daily_demand") * cp.packaging_factor
+    waste = F.col("daily_spoilage") * WASTE_FACTOR
+    kg = daily.withColumns({
+        "week": (F.floor((F.col("day_of_year") - 1) / 7) + 1).cast("int"),
+        "day": (F.pmod(F.col("day_of_year") - 1, F.lit(7)) + 1).cast("int"),
+        "storage_kg": storage, "transport_kg": transport, "packaging_kg": packaging, "waste_kg": waste,
+        "total_kg": storage + transport + packaging + waste})
+    peak = F.max("total_kg").over(w_all)
+    return kg.withColumns({
+        "cumulative_kg": F.sum("total_kg").over(w_run),
+        "risk_index": F.when(peak > 0, F.lit(100.0) * F.col("total_kg") / peak).otherwise(F.lit(0.0))})
 
 
 def carbon_advice(report: DataFrame, by: list[str], cp: CarbonParams = CarbonParams(),

@@ -40,12 +40,13 @@ def current_history(orders: DataFrame) -> DataFrame:
     NaN counts as null in every double column; the row with the latest
     ``loaded_at`` wins, ties to the larger ``row_id``.
     """
-    usable = nan_to_null_all(orders).where(
+    keyed = orders.where(
         F.col("week").isNotNull() & F.col("center_id").isNotNull() & F.col("meal_id").isNotNull())
     w = Window.partitionBy(*K, "week").orderBy(F.col("loaded_at").desc_nulls_last(),
                                                F.col("row_id").desc_nulls_last())
-    return (by_series(usable)
-            .withColumn("_rn", F.row_number().over(w))
+    cols = [nan_to_null(c).alias(c) if t == "double" else F.col(c) for c, t in orders.dtypes]
+    return (by_series(keyed)
+            .select(*cols, F.row_number().over(w).alias("_rn"))
             .where("_rn = 1").drop("_rn"))
 
 
@@ -80,10 +81,9 @@ def latest_forecast(snapshots: DataFrame, value: str = "predicted_orders") -> Da
     usable = snapshots.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
     w = Window.partitionBy(*K, "week").orderBy(F.col("created_at").desc(), F.col("run_id").desc())
     return (by_series(usable)
-            .withColumn("_rn", F.row_number().over(w))
-            .where("_rn = 1")
             .select(*K, "week", F.greatest(F.col(value), F.lit(0.0)).alias("forecast"),
-                    "run_id", "created_at"))
+                    "run_id", "created_at", F.row_number().over(w).alias("_rn"))
+            .where("_rn = 1").drop("_rn"))
 
 
 def moving_average_prediction(history: DataFrame, window: int = 4, max_week: int = 145) -> DataFrame:
@@ -97,6 +97,6 @@ def moving_average_prediction(history: DataFrame, window: int = 4, max_week: int
     rows = (history.withColumn("last_value", F.lag("num_orders", 1).over(w))
             .where(F.col("num_orders").isNotNull() & F.col("week").between(1, max_week)))
     return (rows
-            .withColumn("predicted", F.avg("num_orders").over(w.rowsBetween(-window, -1)))
-            .where(F.col("predicted").isNotNull())
-            .withColumn("actual", F.col("num_orders")))
+            .withColumns({"predicted": F.avg("num_orders").over(w.rowsBetween(-window, -1)),
+                          "actual": F.col("num_orders")})
+            .where(F.col("predicted").isNotNull()))

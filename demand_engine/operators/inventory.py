@@ -46,29 +46,24 @@ def simple_plan(forecast: DataFrame, p: PlanParams = PlanParams(), f: str = "for
     """Dashboard plan per forecast row (see module doc)."""
     grow = F.lit(1.0 + p.buffer)
     fc = F.col(f)
-    out = (forecast
-           .withColumn("base_inventory", fc * grow)
-           .withColumn("lead_time_demand",
-                       F.avg(fc).over(_w().rowsBetween(1 - p.lead_periods, 0)))
-           .withColumn("required_inventory",
-                       F.greatest(F.col("base_inventory"),
-                                  F.col("lead_time_demand") * p.lead_periods * grow))
-           .withColumn("spoilage_adjustment", F.col("required_inventory") * p.spoilage)
-           .withColumn("final_inventory",
-                       F.ceil(F.col("required_inventory")
-                              + F.col("required_inventory") * p.spoilage).cast("bigint")))
+    out = forecast.withColumns({
+        "base_inventory": fc * grow,
+        "lead_time_demand": F.avg(fc).over(_w().rowsBetween(1 - p.lead_periods, 0))})
+    req = F.col("required_inventory")
+    out = out.withColumn("required_inventory",
+                         F.greatest(F.col("base_inventory"), F.col("lead_time_demand") * p.lead_periods * grow))
+    out = out.withColumns({"spoilage_adjustment": req * p.spoilage,
+                           "final_inventory": F.ceil(req + req * p.spoilage).cast("bigint")})
     return price_simple_plan(out, p, f)
 
 
 def price_simple_plan(plan: DataFrame, p: PlanParams = PlanParams(), f: str = "forecast") -> DataFrame:
     final = F.col("final_inventory")
-    return (plan
-            .withColumn("storage_cost", final * p.storage_cost * DAYS_PER_WEEK)
-            .withColumn("transport_cost", final * p.transport_cost)
-            .withColumn("shortage_cost",
-                        F.greatest(F.lit(0.0), F.col(f) - final) * p.shortage_cost)
-            .withColumn("total_cost",
-                        F.col("storage_cost") + F.col("transport_cost") + F.col("shortage_cost")))
+    storage = final * p.storage_cost * DAYS_PER_WEEK
+    transport = final * p.transport_cost
+    shortage = F.greatest(F.lit(0.0), F.col(f) - final) * p.shortage_cost
+    return plan.withColumns({"storage_cost": storage, "transport_cost": transport,
+                             "shortage_cost": shortage, "total_cost": storage + transport + shortage})
 
 
 def simple_plan_summary(plan: DataFrame, by: list[str] | None = None, f: str = "forecast") -> DataFrame:
@@ -118,17 +113,12 @@ def detailed_requirements(forecast: DataFrame, p: PlanParams = PlanParams(),
     fc = F.col(f)
     grow = F.lit(1.0 + p.buffer)
     nxt = F.coalesce(F.lead(fc, 1).over(_w()), fc)
-    u = F.col("_r") + F.col("_r") * p.spoilage
-    return (forecast
-            .withColumn("_next", nxt)
-            .withColumn("_ltd", F.sum("_next").over(_w().rowsBetween(1 - p.lead_periods, 0))
-                        / F.lit(float(p.lead_periods)))
-            .withColumn("_r", F.greatest(fc * grow, F.col("_ltd") * p.lead_periods * grow))
-            .withColumn("_u", u)
-            .withColumn("required_inventory",
-                        F.ceil(F.col("_u") + F.col("_u") * F.lit(1.0 / p.transport_efficiency - 1.0))
-                        .cast("bigint"))
-            .drop("_next", "_ltd", "_r", "_u"))
+    ltd = F.sum("_next").over(_w().rowsBetween(1 - p.lead_periods, 0)) / F.lit(float(p.lead_periods))
+    r = F.greatest(fc * grow, F.col("_ltd") * p.lead_periods * grow)
+    u = r + r * p.spoilage
+    required = F.ceil(u + u * F.lit(1.0 / p.transport_efficiency - 1.0)).cast("bigint")
+    return (forecast.withColumn("_next", nxt).withColumn("_ltd", ltd)
+            .withColumn("required_inventory", required).drop("_next", "_ltd"))
 
 
 def _stock_levels(required: Column, demand: Column, spoil_rate: float) -> Column:
@@ -147,17 +137,20 @@ def daily_stock(requirements: DataFrame, p: PlanParams = PlanParams(), f: str =
     d = F.col(f) / DAYS_PER_WEEK
     spoil_rate = p.spoilage / DAYS_PER_WEEK
     level = F.col("inventory_level")
+    day = (F.col("_pos") + 1).cast("int")
+    shortage = F.greatest(F.lit(0.0), F.col("daily_demand") - level)
     return (requirements
-            .withColumn("daily_demand", d)
-            .select("*", F.posexplode(_stock_levels(F.col("required_inventory"), d, spoil_rate))
+            .select("*", d.alias("daily_demand"),
+                    F.posexplode(_stock_levels(F.col("required_inventory"), d, spoil_rate))
                     .alias("_pos", "inventory_level"))
-            .withColumn("day", (F.col("_pos") + 1).cast("int"))
-            .withColumn("day_of_year", ((F.col("week") - 1) * DAYS_PER_WEEK + F.col("day")).cast("int"))
-            .withColumn("daily_spoilage", level * F.lit(spoil_rate))
-            .withColumn("inventory_cost", level * p.storage_cost)
-            .withColumn("stockout", level < F.col("daily_demand"))
-            .withColumn("shortage_units", F.greatest(F.lit(0.0), F.col("daily_demand") - level))
-            .withColumn("shortage_cost", F.col("shortage_units") * p.shortage_cost)
+            .withColumns({
+                "day": day,
+                "day_of_year": ((F.col("week") - 1) * DAYS_PER_WEEK + day).cast("int"),
+                "daily_spoilage": level * F.lit(spoil_rate),
+                "inventory_cost": level * p.storage_cost,
+                "stockout": level < F.col("daily_demand"),
+                "shortage_units": shortage,
+                "shortage_cost": shortage * p.shortage_cost})
             .drop("_pos"))
 
 
@@ -183,21 +176,18 @@ def detailed_costs(stock: DataFrame, by: list[str], p: PlanParams = PlanParams()
     service = F.when(F.col("_demand") == 0, F.lit(1.0)).otherwise(
         F.greatest(F.lit(0.0), F.least(F.lit(1.0),
                                        F.lit(1.0) - F.col("_short_units") / F.col("_demand"))))
-    return (agg
-            .withColumn("_transport", transport)
-            .withColumn("_spoilage", spoil_cost)
-            .withColumn("storage_cost", round_scaled("_storage", 2))
-            .withColumn("transport_cost", round_scaled("_transport", 2))
-            .withColumn("shortage_cost", round_scaled("_shortage", 2))
-            .withColumn("spoilage_cost", round_scaled("_spoilage", 2))
-            .withColumn("total_cost", F.col("_storage") + F.col("_transport")
-                        + F.col("_shortage") + F.col("_spoilage"))
-            .withColumn("service_level", service)
-            .withColumn("waste", F.coalesce(F.col("_units"), F.lit(0)).cast("double") * p.spoilage)
-            .withColumnRenamed("_units", "total_units")
-            .withColumnRenamed("_forecast", "total_forecast")
-            .drop("_storage", "_transport", "_shortage", "_spoilage", "_spoil_units",
-                  "_short_units", "_demand"))
+    return agg.select(
+        *by,
+        round_scaled("_storage", 2).alias("storage_cost"),
+        round_scaled(transport, 2).alias("transport_cost"),
+        round_scaled("_shortage", 2).alias("shortage_cost"),
+        round_scaled(spoil_cost, 2).alias("spoilage_cost"),
+        (F.col("_storage") + transport + F.col("_shortage") + spoil_cost).alias("total_cost"),
+        service.alias("service_level"),
+        (F.coalesce(F.col("_units"), F.lit(0)).cast("double") * p.spoilage).alias("waste"),
+        "mean_level",
+        F.col("_units").alias("total_units"),
+        F.col("_forecast").alias("total_forecast"))
 
 
 def worst_items(stock: DataFrame, by: list[str]) -> DataFrame:

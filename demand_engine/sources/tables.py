@@ -72,7 +72,18 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table from ``data_dir`` and conform it to its declared schema."""
+    """Read one input table from ``data_dir`` with its declared schema.
+
+    Declaring the schema skips footer inference and fixes column order and
+    types; columns not declared are not read.
+    """
+    schema = SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(data_dir, name))
+
+
+def read_table_with_extras(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table keeping undeclared columns, with declared columns cast to their types."""
     df = spark.read.parquet(table_path(data_dir, name))
     schema = SCHEMAS.get(name)
     return conform(df, schema) if schema is not None else df
