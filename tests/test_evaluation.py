@@ -25,7 +25,7 @@ def test_accuracy_metrics(pairs):
     assert m.wmape == pytest.approx(7)
     assert m.r2 == pytest.approx(0.987)
     assert m.bias == pytest.approx(-1)
-    assert m.tracking == pytest.approx(-0.142857)
+    assert m.tracking == pytest.approx(-1 / 7)
 
 
 def test_constant_actuals_r2(spark):
