@@ -39,7 +39,7 @@ def start(spark: SparkSession, source_dir: str, root: str, checkpoint: str, file
 
 def curated(spark: SparkSession, root: str) -> DataFrame:
     """The current record per series and week over everything landed so far."""
-    landed = spark.read.schema(SCHEMAS["weekly_orders"]).parquet(f"{root}/landed")
+    landed = spark.read.schema(SCHEMAS["weekly_orders"]).parquet(f"{root}/landed").drop("batch")
     return current_history(landed)
 
 
