@@ -3,8 +3,8 @@
 Every window partitions by the series key and orders by ``week``; frames
 count rows, not weeks, so gaps in a series are stepped over. Windows sharing
 one partitioning and ordering run in one sort after one shuffle. A series
-holds at most one row per week, so per-series arrays (sequences, EWMA folds)
-stay bounded by the length of the calendar, not by data volume.
+holds at most one row per week, so per-series arrays and frames (sequences,
+rolling windows) stay bounded by the length of the calendar, not by data volume.
 """
 
 from __future__ import annotations
@@ -49,21 +49,42 @@ def rolling_stats(df: DataFrame, value: str, sizes: list[int]) -> DataFrame:
     return df.withColumns(cols)
 
 
-def ewma(value: str, span: float = 4.0) -> Column:
-    """Adjusted exponentially weighted mean over all earlier-or-equal rows of the series.
+EWMA_SEGMENT, EWMA_OVERLAP = 1000, 100
+
+
+def add_ewma(df: DataFrame, value: str, out: str = "ewma", span: float = 4.0) -> DataFrame:
+    """Add the adjusted exponentially weighted mean of ``value`` over all
+    earlier-or-equal rows of each series, in week order.
 
     ``Σ (1-α)^i x[t-i] / Σ (1-α)^i`` with ``α = 2 / (span + 1)``; a null value
-    adds nothing but still ages the weights. Null until the first value.
+    adds nothing but still ages the weights, so across a run of nulls the mean
+    stays at its value on the last non-null row. Null until the first value.
+
+    The sums are running window sums with weights ``(1-α)^-k`` counted from
+    the start of a segment of rows, which is O(n) per series. Segments of
+    1000 rows keep the weights finite; each segment also sees the 100 rows
+    before it, and a row's mean is taken at its latest non-null row, whose
+    frame then reaches at least 100 rows back, so older rows would change the
+    result by less than (1-α)^100 relative to it.
     """
     decay = 1.0 - 2.0 / (span + 1.0)
-    frame = series_window().rowsBetween(Window.unboundedPreceding, 0)
-    values = F.collect_list(F.struct(F.col(value).alias("x"))).over(frame)
-    acc = F.aggregate(
-        values, F.struct(F.lit(0.0).alias("n"), F.lit(0.0).alias("d")),
-        lambda a, s: F.struct(
-            (a["n"] * decay + F.coalesce(s["x"], F.lit(0.0))).alias("n"),
-            (a["d"] * decay + F.when(s["x"].isNull(), 0.0).otherwise(1.0)).alias("d")))
-    return F.when(acc["d"] > 0, acc["n"] / acc["d"])
+    seg_len, overlap = EWMA_SEGMENT, EWMA_OVERLAP
+    series = Window.partitionBy(*K).orderBy("week")
+    x = F.col(value)
+    ranked = df.withColumn("_r", F.row_number().over(series) - 1)
+    own_seg = F.floor(F.col("_r") / seg_len)
+    copies = F.when(F.pmod(F.col("_r"), F.lit(seg_len)) >= seg_len - overlap,
+                    F.array(own_seg, own_seg + 1)).otherwise(F.array(own_seg))
+    rows = ranked.select("*", F.explode(copies).alias("_seg"))
+    weight = F.pow(F.lit(1.0 / decay), F.col("_r") - (F.col("_seg") * seg_len - overlap))
+    running = (Window.partitionBy(*K, "_seg").orderBy("_r")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    num = F.sum(weight * F.coalesce(x, F.lit(0.0))).over(running)
+    den = F.sum(F.when(x.isNotNull(), weight).otherwise(F.lit(0.0))).over(running)
+    at_values = (rows.withColumn("_e", F.when(x.isNotNull(), num / den))
+                 .where(F.floor(F.col("_r") / seg_len) == F.col("_seg")))
+    carried = F.last("_e", ignorenulls=True).over(series.rowsBetween(Window.unboundedPreceding, 0))
+    return at_values.withColumn(out, carried).drop("_r", "_seg", "_e")
 
 
 def cyclical_week(df: DataFrame, period: int = 52) -> DataFrame:

@@ -26,15 +26,16 @@ def describe(df: DataFrame, cols: list[str]) -> DataFrame:
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols]))
         .alias("_e")).select("_e.*")
-    return long.groupBy("column_name").agg(
+    stats = long.groupBy("column_name").agg(
         F.count("v").alias("count"),
         F.avg("v").alias("mean"),
         F.stddev_samp("v").alias("std"),
         F.min("v").alias("min"),
-        F.percentile("v", F.lit(0.25)).alias("q25"),
-        F.percentile("v", F.lit(0.5)).alias("q50"),
-        F.percentile("v", F.lit(0.75)).alias("q75"),
+        F.percentile("v", [0.25, 0.5, 0.75]).alias("_q"),
         F.max("v").alias("max"))
+    return stats.select("column_name", "count", "mean", "std", "min",
+                        F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
+                        F.col("_q")[2].alias("q75"), "max")
 
 
 def null_counts(df: DataFrame) -> DataFrame:

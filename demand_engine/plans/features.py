@@ -26,7 +26,7 @@ def rolling_demand_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_ewma(spark: SparkSession, data_dir: str, span: float = 4.0) -> DataFrame:
     """Adjusted exponentially weighted mean of orders per series (span 4), current row included."""
-    out = history(spark, data_dir).withColumn("ewma", ft.ewma("num_orders", span))
+    out = ft.add_ewma(history(spark, data_dir), "num_orders", "ewma", span)
     return shape(out, "center_id bigint, meal_id bigint, week int, ewma double")
 
 
@@ -40,7 +40,7 @@ FEATURE_COLUMNS = (
 def feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     h = history(spark, data_dir).where(F.col("week").between(1, 155))
-    out = ft.lags(h, "num_orders", [1, 2, 3]).withColumn("ewma", ft.ewma("num_orders"))
+    out = ft.add_ewma(ft.lags(h, "num_orders", [1, 2, 3]), "num_orders", "ewma")
     out = ft.fill_with_side_median(out, ["lag_1", "lag_2", "lag_3", "ewma"])
     out = (ft.cyclical_week(out)
            .withColumn("discount", F.col("base_price") - F.col("checkout_price"))

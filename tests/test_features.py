@@ -30,7 +30,7 @@ def test_rolling_mean_and_std(series):
 
 
 def test_ewma_worked_values(series):
-    out = series.withColumn("ewma", ft.ewma("num_orders"))
+    out = ft.add_ewma(series, "num_orders")
     assert ordered(out, "ewma") == pytest.approx([10, 16.25, 23.265306, 30.955882, 39.215822, 47.936359])
 
 
@@ -40,7 +40,7 @@ def test_ewma_matches_pandas_with_gaps_and_nulls(spark):
     values = [None if i % 7 == 3 else float(v) for i, v in enumerate(rng.gamma(2.0, 50.0, 60))]
     df = spark.createDataFrame([(1, 2, int(w), v) for w, v in zip(weeks, values)],
                                "center_id bigint, meal_id bigint, week int, num_orders double")
-    got = ordered(df.withColumn("ewma", ft.ewma("num_orders")), "ewma")
+    got = ordered(ft.add_ewma(df, "num_orders"), "ewma")
     expected = pd.Series(values, dtype=float).ewm(span=4, adjust=True, ignore_na=False).mean().tolist()
     for g, e in zip(got, expected):
         assert (g is None and math.isnan(e)) or g == pytest.approx(e, rel=1e-12)
@@ -96,3 +96,17 @@ def test_standardize_population_std_on_fit_rows(spark):
     mean, std = 2.5, np.std([1, 2, 3, 4])
     assert out[0].x_z == pytest.approx((1 - mean) / std)
     assert out[9].x_z == pytest.approx((10 - mean) / std)
+
+
+def test_ewma_long_series_across_segments(spark):
+    """Series longer than a segment, with a long run of nulls, still match pandas."""
+    rng = np.random.default_rng(11)
+    n = 2600
+    values = [None if 1500 <= i < 1750 or i % 9 == 4 else float(v) for i, v in enumerate(rng.gamma(2.0, 30.0, n))]
+    df = spark.createDataFrame([(1, 2, i + 1, v) for i, v in enumerate(values)],
+                               "center_id bigint, meal_id bigint, week int, num_orders double")
+    got = ordered(ft.add_ewma(df, "num_orders"), "ewma")
+    expected = pd.Series(values, dtype=float).ewm(span=4, adjust=True, ignore_na=False).mean().tolist()
+    assert len(got) == n
+    for g, e in zip(got, expected):
+        assert (g is None and math.isnan(e)) or g == pytest.approx(e, rel=1e-10)
