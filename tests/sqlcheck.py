@@ -1,5 +1,6 @@
 """Run a job's DuckDB statement over the same Parquet tables and compare rows."""
 
+import datetime as dt
 import math
 import os
 
@@ -56,5 +57,7 @@ def compare(spark_df, expected: pd.DataFrame, rel: float = 1e-9, abs_tol: float
                 assert g_missing and e_missing, (c, i, g, e)
             elif c in floats or isinstance(g, float) or isinstance(e, float):
                 assert math.isclose(float(g), float(e), rel_tol=rel, abs_tol=abs_tol), (c, i, g, e)
+            elif isinstance(g, (dt.date, pd.Timestamp)) or isinstance(e, (dt.date, pd.Timestamp)):
+                assert pd.Timestamp(g) == pd.Timestamp(e), (c, i, g, e)
             else:
                 assert g == e, (c, i, g, e)
