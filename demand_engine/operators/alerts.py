@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from .. import SERIES_KEYS
 from ..functions.ids import key_id
+from .ranking import global_positions
 
 K = list(SERIES_KEYS)
 RULE_TYPES = ("above", "below", "change_rate")
@@ -115,14 +116,12 @@ def new_outbox_rows(alerts: DataFrame, outbox: DataFrame) -> DataFrame:
 def pending_with_recipient(outbox: DataFrame, users: DataFrame) -> DataFrame:
     """Unsent outbox rows with recipient, oldest first, as ``position`` from 1.
 
-    The position is one global order over the backlog; the backlog is the set
-    of unsent messages, which a sender drains continuously.
+    The position is a global order computed by a distributed sort.
     """
     pending = outbox.where(~F.col("is_sent")).join(users.select("user_id", "name", "email"),
                                                   "user_id", "inner")
-    w = Window.orderBy(F.col("sent_at").asc_nulls_first(), F.col("created_at").asc(),
-                       F.col("notification_id").asc())
-    return pending.withColumn("position", F.row_number().over(w))
+    order = [F.col("sent_at").asc_nulls_first(), F.col("created_at").asc(), F.col("notification_id").asc()]
+    return global_positions(pending, order, "position")
 
 
 def mark_sent(outbox: DataFrame, receipts: DataFrame) -> DataFrame:

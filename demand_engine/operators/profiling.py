@@ -2,8 +2,8 @@
 values, correlations, autocorrelation and approximate sketches.
 
 Summaries are single aggregations with partial (map-side) aggregation, so
-they scale with the number of input partitions. Exact quantiles use Spark's
-``percentile``; ``approx_*`` variants use mergeable sketches for dashboards.
+they scale with the number of input partitions. Exact quantiles come from a
+distributed sort; ``approx_*`` variants use mergeable sketches for dashboards.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from .. import SERIES_KEYS
 from ..functions.numeric import safe_corr
+from .ranking import exact_quantiles
 
 K = list(SERIES_KEYS)
 
@@ -22,7 +23,11 @@ def numeric_columns(df: DataFrame) -> list[str]:
 
 
 def describe(df: DataFrame, cols: list[str]) -> DataFrame:
-    """count, mean, sample std, min, interpolated quartiles and max per column, as rows."""
+    """count, mean, sample std, min, interpolated quartiles and max per column, as rows.
+
+    Moments come from one partial aggregation; the exact quartiles from a
+    distributed sort of each column's values (see ``ranking.exact_quantiles``).
+    """
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols]))
         .alias("_e")).select("_e.*")
@@ -31,11 +36,10 @@ def describe(df: DataFrame, cols: list[str]) -> DataFrame:
         F.avg("v").alias("mean"),
         F.stddev_samp("v").alias("std"),
         F.min("v").alias("min"),
-        F.percentile("v", [0.25, 0.5, 0.75]).alias("_q"),
         F.max("v").alias("max"))
-    return stats.select("column_name", "count", "mean", "std", "min",
-                        F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
-                        F.col("_q")[2].alias("q75"), "max")
+    quartiles = exact_quantiles(long, "column_name", "v", [0.25, 0.5, 0.75], ["q25", "q50", "q75"])
+    return (stats.join(quartiles.drop("n"), "column_name", "left")
+            .select("column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max"))
 
 
 def null_counts(df: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import features as ft
 from ..operators.history import nan_to_null_all
+from ..operators.ranking import exact_quantiles
 from .common import history, shape, tables
 
 K = ["center_id", "meal_id"]
@@ -77,11 +78,20 @@ def standardize_features(spark: SparkSession, data_dir: str, train_until: int =
                       "precipitation_z double")
 
 
+def _medians(df: DataFrame, cols: list[str]) -> dict[str, F.Column]:
+    """Exact median of each column as a scalar subquery over one small result."""
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols]))
+        .alias("_e")).select("_e.*")
+    meds = exact_quantiles(long, "column_name", "v", [0.5], ["median"])
+    return {c: meds.where(F.col("column_name") == c).select("median").scalar() for c in cols}
+
+
 def impute_global_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing numeric values filled with the column's overall median."""
     h = history(spark, data_dir)
-    out = h.withColumns({c: F.coalesce(F.col(c), h.select(F.median(c)).scalar())
-                         for c in IMPUTE_COLUMNS})
+    meds = _medians(h, IMPUTE_COLUMNS)
+    out = h.withColumns({c: F.coalesce(F.col(c), meds[c]) for c in IMPUTE_COLUMNS})
     return shape(out, "center_id bigint, meal_id bigint, week int, checkout_price double, "
                       "base_price double, num_orders double, avg_temperature double, "
                       "precipitation double")
@@ -107,11 +117,11 @@ def clean_history_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upload cleaning: median-fill weeks, drop rows without center or meal, median-fill
     orders over the surviving rows, and truncate the week to a whole number."""
     wo = nan_to_null_all(tables(spark, data_dir).weekly_orders)
-    week_median = wo.select(F.median("week")).scalar()
+    week_median = _medians(wo, ["week"])["week"]
     kept = (wo.withColumn("_week", F.coalesce(F.col("week").cast("double"), week_median))
             .where(F.col("center_id").isNotNull())
             .where(F.col("meal_id").isNotNull()))
-    orders_median = kept.select(F.median("num_orders")).scalar()
+    orders_median = _medians(kept, ["num_orders"])["num_orders"]
     out = (kept.withColumn("num_orders", F.coalesce(F.col("num_orders"), orders_median))
            .withColumn("week", F.col("_week").cast("int")))
     return shape(out, "row_id bigint, week int, center_id bigint, meal_id bigint, num_orders double, "
