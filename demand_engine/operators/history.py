@@ -5,10 +5,12 @@ keeps, per series and week, the usable record with the latest ``loaded_at``
 (ties to the larger ``row_id``). Forecast files from several runs are reduced
 to the value of the latest run per series and week.
 
-Both reductions partition by the series key ``(center_id, meal_id)`` once, so
-the windows that follow (lags, rolling frames, plans) reuse that partitioning
-without another shuffle; a series holds at most one row per week plus its
-revisions, so no partition grows with the number of series.
+Both reductions are aggregations keyed by (series, week) that keep the row
+with the greatest ordering (``max_by``). Partial aggregation collapses copies
+and revisions inside each input partition before the shuffle, so even a key
+delivered millions of times moves at most one row per input partition. The
+per-series windows that follow shuffle the reduced rows once more by the
+series key; a series then holds at most one row per week.
 """
 
 from __future__ import annotations
@@ -29,9 +31,18 @@ def nan_to_null_all(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def by_series(df: DataFrame) -> DataFrame:
-    """Hash-partition by the series key so that every later window on it shares one shuffle."""
-    return df.repartition(*K)
+def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """The row with the greatest ``order`` per ``keys`` (ties: any of the tied rows).
+
+    An aggregation, not a window: partial aggregation keeps one candidate per
+    key and input partition before anything is shuffled. Each column is picked
+    by its own ``max_by`` so that columns nobody reads are pruned from the
+    scan; rows tied on ``order`` are copies, so the picks agree.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    rank = F.struct(*order)
+    best = df.groupBy(*keys).agg(*[F.max_by(c, rank).alias(c) for c in rest])
+    return best.select(*df.columns)
 
 
 def current_history(orders: DataFrame) -> DataFrame:
@@ -42,12 +53,8 @@ def current_history(orders: DataFrame) -> DataFrame:
     """
     keyed = orders.where(
         F.col("week").isNotNull() & F.col("center_id").isNotNull() & F.col("meal_id").isNotNull())
-    w = Window.partitionBy(*K, "week").orderBy(F.col("loaded_at").desc_nulls_last(),
-                                               F.col("row_id").desc_nulls_last())
     cols = [nan_to_null(c).alias(c) if t == "double" else F.col(c) for c, t in orders.dtypes]
-    return (by_series(keyed)
-            .select(*cols, F.row_number().over(w).alias("_rn"))
-            .where("_rn = 1").drop("_rn"))
+    return latest_per_key(keyed.select(*cols), [*K, "week"], ["loaded_at", "row_id"])
 
 
 def split_usable(orders: DataFrame, week_range: tuple[int, int] = WEEK_RANGE):
@@ -79,11 +86,9 @@ def latest_forecast(snapshots: DataFrame, value: str = "predicted_orders") -> Da
     Returns the key, ``forecast``, and the ``run_id`` / ``created_at`` chosen.
     """
     usable = snapshots.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
-    w = Window.partitionBy(*K, "week").orderBy(F.col("created_at").desc(), F.col("run_id").desc())
-    return (by_series(usable)
-            .select(*K, "week", F.greatest(F.col(value), F.lit(0.0)).alias("forecast"),
-                    "run_id", "created_at", F.row_number().over(w).alias("_rn"))
-            .where("_rn = 1").drop("_rn"))
+    rows = usable.select(*K, "week", F.greatest(F.col(value), F.lit(0.0)).alias("forecast"),
+                         "run_id", "created_at")
+    return latest_per_key(rows, [*K, "week"], ["created_at", "run_id"])
 
 
 def moving_average_prediction(history: DataFrame, window: int = 4, max_week: int = 145) -> DataFrame:
