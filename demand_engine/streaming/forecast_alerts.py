@@ -1,8 +1,9 @@
 """Forecast snapshot files as a stream: evaluate each new run and fill the outbox.
 
-Every micro-batch archives its rows under ``<root>/snapshots/batch=<id>``,
+Every micro-batch archives its rows under ``<root>/snapshots/run_id=<run>/batch=<id>``,
 re-reads the current rules and owners, evaluates the runs the batch touched
-on all of their rows seen so far, and writes the outbox rows not yet present
+on all of their rows seen so far (reading only those runs' folders), and
+writes the outbox rows not yet present
 under ``<root>/outbox/batch=<id>``. Writes are keyed by batch id and
 overwritten on replay, and outbox ids are hashes of (rule, run), so a restart
 from the checkpoint or a re-delivered file never enqueues a pair twice.
@@ -33,10 +34,15 @@ def read_outbox(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, tables_dir: str) -> None:
-    batch.write.mode("overwrite").parquet(f"{root}/snapshots/batch={batch_id}")
-    archive = spark.read.schema(SCHEMAS["forecast_snapshots"]).parquet(f"{root}/snapshots")
+    (batch.withColumn("batch", F.lit(batch_id))
+     .write.partitionBy("run_id", "batch").mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").parquet(f"{root}/snapshots"))
     touched = batch.select("run_id").distinct()
-    runs = archive.join(touched, "run_id", "left_semi")
+    # The semi-join on the partition column lets Spark prune the archive to the touched runs.
+    runs = (spark.read.parquet(f"{root}/snapshots")
+            .withColumn("run_id", F.col("run_id").cast("bigint"))
+            .join(touched, "run_id", "left_semi")
+            .select(*[f.name for f in SCHEMAS["forecast_snapshots"].fields]))
     rules = al.active_rules_with_owner(read_table(spark, tables_dir, "alert_rules"),
                                        read_table(spark, tables_dir, "subscribers"))
     fired = al.evaluate_rules(rules, al.run_series_values(runs))
