@@ -66,8 +66,9 @@ def report_tables(spark: SparkSession, data_dir: str,
     rows = _long(rows, "plan_rows", F.col("_rn").cast("int"),
                  {c: F.col(c) for c in ["week", "forecast", "final_inventory", "total_cost"]})
 
+    # The date is generated, not a literal, so the holiday and weather lookups stay equi-joins.
     centers = t.centers.select("center_id", "country", "city",
-                               F.lit(factor_date).alias("date"))
+                               F.explode(F.sequence(F.lit(factor_date), F.lit(factor_date))).alias("date"))
     factors = cl.combined_factors(centers, t.holidays, t.weather_daily, F.trim(F.col("city")))
     series = fc.select(*K).distinct().join(factors, "center_id", "inner")
     factor_rows = _long(series, "factor_breakdown", 1,
