@@ -6,12 +6,14 @@ batch overwrites its own folders. The curated table is the merge of every
 landed batch: per series and week the record with the latest ``loaded_at``
 (ties to the larger ``row_id``), so late records and revisions replace older
 ones whatever order the files arrive in, and re-landed copies change nothing.
-``compact`` writes that merge as a new snapshot for readers.
+``compact`` writes that merge as a new snapshot that records the last batch it
+holds; readers then merge the newest snapshot with the batches landed after it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.history import current_history, nan_to_null_all, split_usable
@@ -37,10 +39,22 @@ def start(spark: SparkSession, source_dir: str, root: str, checkpoint: str, file
     return writer.start()
 
 
+def _compacted(spark: SparkSession, root: str):
+    """The newest compacted snapshot and the last batch id it holds, or ``(None, -1)``."""
+    path = snapshots.latest_version_path(spark, f"{root}/curated")
+    if path is None:
+        return None, -1
+    snap = spark.read.schema(SCHEMAS["weekly_orders"]).parquet(path)
+    upto = int(spark.read.json(f"{path}/_upto").first()["batch"])
+    return snap, upto
+
+
 def curated(spark: SparkSession, root: str) -> DataFrame:
     """The current record per series and week over everything landed so far."""
-    landed = spark.read.schema(SCHEMAS["weekly_orders"]).parquet(f"{root}/landed").drop("batch")
-    return current_history(landed)
+    snap, upto = _compacted(spark, root)
+    landed = spark.read.parquet(f"{root}/landed")
+    newer = landed.where(landed["batch"] > upto).select(*SCHEMAS["weekly_orders"].fieldNames())
+    return current_history(newer if snap is None else snap.unionByName(newer))
 
 
 def quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -48,5 +62,12 @@ def quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compact(spark: SparkSession, root: str) -> str:
-    """Write the curated history as a new snapshot under ``<root>/curated``."""
-    return snapshots.write_snapshot(curated(spark, root), f"{root}/curated")
+    """Write the curated history as a new snapshot under ``<root>/curated``, noting
+    the last landed batch it includes."""
+    upto = spark.read.parquet(f"{root}/landed").agg(F.max("batch")).first()[0]
+    merged = curated(spark, root).select(*SCHEMAS["weekly_orders"].fieldNames())
+    stamp = snapshots.new_version_path(f"{root}/curated")
+    merged.write.parquet(stamp + ".tmp")
+    spark.createDataFrame([(int(upto),)], "batch long").coalesce(1).write.json(f"{stamp}.tmp/_upto")
+    snapshots.publish(spark, stamp + ".tmp", stamp)
+    return stamp
