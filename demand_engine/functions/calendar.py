@@ -28,8 +28,8 @@ def week_end(week: str | Column, epoch: _dt.date = EPOCH) -> Column:
 
 
 def week_end_instant(week: str | Column, epoch: _dt.date = EPOCH) -> Column:
-    """Midnight UTC that closes week ``w``: epoch plus 7w days."""
-    return F.date_add(F.lit(epoch), col_(week) * 7).cast("timestamp")
+    """Midnight UTC that closes week ``w``: epoch plus 7w days, whatever the session time zone."""
+    return F.timestamp_seconds(F.unix_date(F.date_add(F.lit(epoch), col_(week) * 7)).cast("bigint") * 86400)
 
 
 def running_week(date: str | Column, epoch: _dt.date = EPOCH) -> Column:
