@@ -58,3 +58,14 @@ def test_evaluation_history_appends_one_row_per_center_and_run(spark, sf001, tmp
     hist = spark.read.parquet(path)
     per_run = hist.groupBy("run_at").count().collect()
     assert len(per_run) == 2 and per_run[0]["count"] == per_run[1]["count"]
+
+
+def test_quarantine_holds_exactly_the_unusable_rows(spark, data_root):
+    d = f"{data_root}/odd"
+    bad = ingest.quarantined_orders(spark, d)
+    orders = read_table(spark, d, "weekly_orders")
+    unusable = orders.where(F.col("week").isNull() | F.col("center_id").isNull() | F.col("meal_id").isNull()
+                            | ~F.col("week").between(1, 155))
+    assert bad.count() == unusable.count()
+    assert set(r.reason for r in bad.select("reason").distinct().collect()) <= {
+        "missing_week", "missing_center", "missing_meal", "week_out_of_range"}
