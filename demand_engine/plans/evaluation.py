@@ -1,7 +1,7 @@
 """Evaluation jobs: accuracy of a forecast against actual orders.
 
 The forecast under test is the moving-average baseline (mean of the four
-latest earlier orders of the series), the reference point every trained
+latest earlier orders of the series), the baseline every trained
 model must beat; any other prediction column plugs into the same operators.
 """
 
