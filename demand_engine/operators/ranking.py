@@ -7,9 +7,9 @@ every later pass sees the same partitioning, and a table of per-partition
 counts (one row per partition, a bound set by configuration, not by data)
 turns the local index into a global position.
 
-Exact interpolated quantiles follow from positions: the values at positions
-``floor(p(n-1))`` and ``ceil(p(n-1))`` of each group are fetched by an
-equi-join on position.
+Exact interpolated quantiles use the same offsets over distinct values and
+their counts: the values covering positions ``floor(p(n-1))`` and
+``ceil(p(n-1))`` of each group are interpolated.
 """
 
 from __future__ import annotations
@@ -48,23 +48,47 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: list[float],
     """Linear-interpolated quantiles of ``value`` per ``group``: position ``p(n-1)``
     of the group's sorted non-null values, interpolated between its neighbours.
 
-    Returns one row per group with ``n`` and one column per probability.
+    Values are first counted per (group, value) with partial aggregation, so
+    only distinct values are sorted: a flag column sorts two rows, a week
+    column a calendar's worth. Each distinct value covers a range of
+    positions; the values at the wanted positions are found by joining each
+    group's wanted positions on the group and keeping the ranges that hold
+    them. Returns one row per group with ``n`` and one column per probability.
     """
     names = names or [f"q{i}" for i in range(len(probs))]
-    vals = df.where(F.col(value).isNotNull()).select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v"))
-    ranked = global_positions(vals, [F.col("_g"), F.col("_v")], "_pos")
-    stats = ranked.groupBy("_g").agg(F.min("_pos").alias("_start"), F.count("*").alias("n"))
-    wanted = stats.select("_g", "_start", "n", F.explode(F.array(*[
+    counts = (df.where(F.col(value).isNotNull())
+              .groupBy(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v"))
+              .agg(F.count("*").alias("_c")))
+    checkpoint_root(counts.sparkSession)
+    ordered = (counts.orderBy("_g", "_v")
+               .withColumn("_mid", F.monotonically_increasing_id())
+               .checkpoint(eager=True))
+    pid = F.shiftright(F.col("_mid"), _PARTITION_BITS)
+    totals = ordered.groupBy(pid.alias("_pid")).agg(F.sum("_c").alias("_t"))
+    offsets = totals.withColumn(
+        "_offset", F.coalesce(F.sum("_t").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+                              F.lit(0)))
+    within = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
+    ranged = (ordered.withColumn("_pid", pid)
+              .join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
+              .withColumn("_end", F.col("_offset") + F.sum("_c").over(within))
+              .withColumn("_start", F.col("_end") - F.col("_c") + 1))
+    stats = ranged.groupBy("_g").agg(F.min("_start").alias("_first"), F.sum("_c").alias("n"))
+    wanted = stats.select("_g", "_first", "n", F.explode(F.array(*[
         F.struct(F.lit(i).alias("i"), (F.lit(p) * (F.col("n") - 1)).alias("k")) for i, p in enumerate(probs)
     ])).alias("_q")).select(
         "_g", "n", F.col("_q.i").alias("_i"),
         (F.col("_q.k") - F.floor("_q.k")).alias("_frac"),
-        (F.col("_start") + F.floor("_q.k")).alias("_lo"),
-        (F.col("_start") + F.ceil("_q.k")).alias("_hi"))
-    at = ranked.select(F.col("_pos"), F.col("_v"))
-    lo = at.withColumnRenamed("_pos", "_lo").withColumnRenamed("_v", "_vlo")
-    hi = at.withColumnRenamed("_pos", "_hi").withColumnRenamed("_v", "_vhi")
-    picked = (wanted.join(lo, "_lo").join(hi, "_hi")
+        (F.col("_first") + F.floor("_q.k")).alias("_lo"),
+        (F.col("_first") + F.ceil("_q.k")).alias("_hi"))
+    targets = wanted.groupBy("_g").agg(F.array_distinct(F.flatten(F.collect_list(F.array("_lo", "_hi"))))
+                                       .alias("_targets"))
+    found = (ranged.join(targets, "_g")
+             .select("_g", "_v", F.explode(F.filter("_targets", lambda t: (t >= F.col("_start")) & (t <= F.col("_end"))))
+                     .alias("_t")))
+    lo = found.select("_g", F.col("_t").alias("_lo"), F.col("_v").alias("_vlo"))
+    hi = found.select("_g", F.col("_t").alias("_hi"), F.col("_v").alias("_vhi"))
+    picked = (wanted.join(lo, ["_g", "_lo"]).join(hi, ["_g", "_hi"])
               .withColumn("_q", F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))))
     return picked.groupBy(F.col("_g").alias(group), "n").agg(
         *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(nm) for i, nm in enumerate(names)])
