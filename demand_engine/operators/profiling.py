@@ -58,17 +58,16 @@ def correlation_matrix(df: DataFrame, cols: list[str], target: str) -> DataFrame
     """Pearson r for every ordered pair over pairwise non-null rows, and the rank
     of each column by its correlation with ``target``.
 
-    Each row is expanded into one (pair, x, y) row per unordered pair and a
-    single grouped aggregate computes all correlations, so the plan stays
-    small however many columns there are and partial aggregation keeps the
-    shuffle at one row per pair and partition.
+    One pass: a single global aggregate computes the co-moments of every
+    unordered pair (partial aggregation leaves one row per input partition to
+    shuffle); the one-row result is unpivoted and mirrored into ordered pairs.
     """
     pairs = [(x, y) for i, x in enumerate(cols) for y in cols[i:]]
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"),
-                 F.col(x).cast("double").alias("vx"), F.col(y).cast("double").alias("vy"))
-        for x, y in pairs])).alias("_p")).select("_p.*")
-    half = long.groupBy("x", "y").agg(safe_corr(F.col("vy"), F.col("vx")).alias("r"))
+    wide = df.agg(*[safe_corr(F.col(y).cast("double"), F.col(x).cast("double")).alias(f"{x}|{y}")
+                    for x, y in pairs])
+    half = (wide.unpivot([], [f"{x}|{y}" for x, y in pairs], "pair", "r")
+            .select(F.split_part("pair", F.lit("|"), F.lit(1)).alias("x"),
+                    F.split_part("pair", F.lit("|"), F.lit(2)).alias("y"), "r"))
     mirrored = half.where(F.col("x") != F.col("y")).select(F.col("y").alias("x"), F.col("x").alias("y"), "r")
     full = half.unionByName(mirrored)
     w = Window.partitionBy("y").orderBy(F.col("r").desc_nulls_last(), F.col("x").asc())
