@@ -66,3 +66,14 @@ def days_between(spark, first: _dt.date, last: _dt.date, name: str = "date"):
     """One-column frame of every date from ``first`` to ``last`` inclusive."""
     return spark.range(1).select(
         F.explode(F.sequence(F.lit(first), F.lit(last))).alias(name))
+
+
+def long_date(date: str | Column) -> Column:
+    """``'Sunday, April 27, 2025'``: weekday, month name, two-digit day and year."""
+    return F.date_format(col_(date), "EEEE, MMMM dd, yyyy")
+
+
+def parse_date(text: str | Column) -> Column:
+    """Year-month-day text (unpadded month and day allowed) to a date; null if not a real date."""
+    t = F.trim(col_(text))
+    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date(t, "yyyy-M-d"))

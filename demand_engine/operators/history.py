@@ -105,3 +105,21 @@ def moving_average_prediction(history: DataFrame, window: int = 4, max_week: int
             .withColumns({"predicted": F.avg("num_orders").over(w.rowsBetween(-window, -1)),
                           "actual": F.col("num_orders")})
             .where(F.col("predicted").isNotNull()))
+
+
+FORECAST_VALUE_COLUMNS = ("forecasted_demand", "predicted_orders", "prediction", "predicted_demand")
+
+
+def normalize_forecast(df: DataFrame, value: str | None = None) -> DataFrame:
+    """Name the forecast value ``forecasted_demand``.
+
+    The value column is ``value`` when given, else the first present of
+    ``forecasted_demand``, ``predicted_orders``, ``prediction`` and
+    ``predicted_demand``; a frame with none of them is rejected rather than
+    guessing from column order.
+    """
+    col = value or next((c for c in FORECAST_VALUE_COLUMNS if c in df.columns), None)
+    if col is None:
+        raise ValueError(f"no forecast value column among {FORECAST_VALUE_COLUMNS}: {df.columns}")
+    keep = [c for c in df.columns if c not in FORECAST_VALUE_COLUMNS or c == col]
+    return df.select(*keep).withColumnRenamed(col, "forecasted_demand")
