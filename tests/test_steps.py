@@ -69,3 +69,23 @@ def test_quarantine_holds_exactly_the_unusable_rows(spark, data_root):
     assert bad.count() == unusable.count()
     assert set(r.reason for r in bad.select("reason").distinct().collect()) <= {
         "missing_week", "missing_center", "missing_meal", "week_out_of_range"}
+
+
+def test_feature_partition_is_reused_per_base_year(spark, tmp_path):
+    root = str(tmp_path / "features")
+    calls = []
+
+    def build(v):
+        def run():
+            calls.append(v)
+            return spark.createDataFrame([(v, 1.0)], "k int, x double")
+        return run
+
+    a = snapshots.materialize_partition(spark, build(1), root, "base_year", 2023)
+    b = snapshots.materialize_partition(spark, build(2), root, "base_year", 2023)
+    c = snapshots.materialize_partition(spark, build(3), root, "base_year", 2025)
+    d = snapshots.materialize_partition(spark, build(4), root, "base_year", 2023, force=True)
+    assert calls == [1, 3, 4]
+    assert [r.k for r in a.collect()] == [1] and [r.k for r in b.collect()] == [1]
+    assert [r.k for r in c.collect()] == [3] and [r.k for r in d.collect()] == [4]
+    assert [r.k for r in snapshots.materialize_partition(spark, build(5), root, "base_year", 2025).collect()] == [3]
