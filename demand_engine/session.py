@@ -35,12 +35,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Lineage cuts, snapshots and stream checkpoints live under it so that they
-    survive the loss of an executor. The setting must be made by whoever runs
-    the job; it is never guessed from the local machine.
+    survive the loss of an executor. On a cluster the setting must be made by
+    whoever runs the job; only a local-mode session without it, where the
+    driver is the only executor, gets a new folder on the local disk.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        import tempfile
+        path = tempfile.mkdtemp(prefix="demand-engine-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     if not spark.sparkContext.getCheckpointDir():
