@@ -128,3 +128,96 @@ def test_month_calendar_matches_layers(spark, data_root):
         tier = None if layer == "none" else ("major" if factor >= 1.7 else "medium" if factor >= 1.4 else "minor")
         assert r.tier == tier and r.iso_week == r.date.isocalendar()[1]
         assert r.weekday == r.date.strftime("%a")
+
+
+def _advice(parts, intensity, closing):
+    """Carbon advice rules over (transport, storage, packaging, waste) with Truck, 0.3, Plastic."""
+    dominant = parts.index(max(parts))
+    items = []
+    if dominant == 0:
+        items.append("switch_transport")
+    if dominant == 1:
+        items += ["renewable_energy", "storage_efficiency"]
+    if dominant == 2:
+        items.append("switch_packaging")
+    if dominant == 3:
+        items.append("reduce_waste")
+    if intensity > 0.8:
+        items.append("reduce_intensity")
+    if closing:
+        if dominant != 0:
+            items.append("local_sourcing")
+        if len(items) < 3:
+            items.append("seasonal_menus")
+    return items
+
+
+def test_simple_carbon_report_gap_and_advice(spark, data_root, forecast, stock):
+    d = f"{data_root}/sf0.01"
+    rows = []
+    for (c, m), g in forecast.groupby(["center_id", "meal_id"]):
+        f = g.f.tolist()
+        for i, fi in enumerate(f):
+            ltd = sum(f[max(0, i - 2):i + 1]) / len(f[max(0, i - 2):i + 1])
+            r = max(fi * 1.1, ltd * 3 * 1.1)
+            rows.append((c, r * 0.05, math.ceil(r + r * 0.05), fi))
+    plan = pd.DataFrame(rows, columns=["center_id", "spoil", "final", "f"])
+    simple = {r.center_id: r for r in carbon.carbon_report_simple(spark, d).collect()}
+    simple_advice = {}
+    for r in carbon.carbon_advice_simple(spark, d).collect():
+        simple_advice.setdefault(r.center_id, []).append((r.position, r.code))
+    for c, g in plan.groupby("center_id"):
+        u, sp, dem = float(g.final.sum()), g.spoil.sum(), g.f.sum()
+        parts = [u * 250 * 0.1 / 1000, u * 3.5 * 0.41 / 1000, u * 0.5 / 1000, sp * 2.5 / 1000 if u > 0 else 0.0]
+        total = sum(parts)
+        intensity = total * 1000 / (10 * dem) if dem > 0 else 0.0
+        waste_rate = sp / u if u > 0 else 0.0
+        score = max(0, 30 * (1 - intensity / 1.5)) + max(0, 25 * (1 - waste_rate / 0.3)) + 6 + 3 + 5
+        r = simple[c]
+        assert close(r.total_t, total, 1e-12) and close(r.intensity, intensity, 1e-12)
+        assert close(r.score, score, 1e-12) and close(r.waste_rate, waste_rate, 1e-12)
+        assert [code for _, code in sorted(simple_advice[c])] == _advice(parts, intensity, closing=False)
+    detailed = {r.center_id: r for r in carbon.carbon_report_detailed(spark, d).collect()}
+    advice = {}
+    for r in carbon.carbon_advice_detailed(spark, d).collect():
+        advice.setdefault(r.center_id, []).append((r.position, r.code))
+    gaps = {(r.center_id, r.metric): r for r in carbon.industry_benchmark_gap(spark, d).collect()}
+    service = {r.center_id: r.service_level for r in planning.detailed_plan_costs(spark, d).collect()}
+    for c, rep in detailed.items():
+        parts = [rep.transport_t, rep.storage_t, rep.packaging_t, rep.waste_t]
+        assert [code for _, code in sorted(advice[c])] == _advice(parts, rep.intensity, closing=True)
+        for metric, value, bench, lower in (("intensity", rep.intensity, 0.8, True),
+                                            ("waste_rate", rep.waste_rate, 0.15, True),
+                                            ("renewable", 0.3, 0.2, False),
+                                            ("service_level", service[c], 0.95, False)):
+            gap = 100 * ((bench - value) if lower else (value - bench)) / bench
+            assert close(gaps[(c, metric)].value, value, 1e-12)
+            assert gaps[(c, metric)].gap_pct == round(gap, 1)
+
+
+def test_spoilage_and_stockout_ranking(spark, data_root, stock):
+    got = {(r.center_id, r.kind, r.item): r for r in
+           planning.daily_spoilage_and_stockouts(spark, f"{data_root}/sf0.01").collect()}
+    for c, g in stock.groupby("center_id"):
+        for kind, series in (("meal", g.groupby("meal_id").spoil.sum()),
+                             ("day", g.assign(s=(g.level < g.d).astype(float)).groupby("day").s.mean())):
+            ranked = sorted(series.items(), key=lambda kv: (-kv[1], kv[0]))
+            for rank, (item, value) in enumerate(ranked, start=1):
+                r = got[(c, kind, item)]
+                assert r.rank == rank and close(r.value, value, 1e-12)
+
+
+def test_factor_breakdown_rows(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    factors = {(r.center_id, r.date): r for r in calendars.combined_demand_factors(spark, d).collect()}
+    got = calendars.factor_breakdown(spark, d).collect()
+    assert len(got) == 4 * len(factors)
+    for r in got:
+        f = factors[(r.center_id, r.date)]
+        mult = {"holiday": f.holiday_factor, "weather": f.weather_factor, "weekday": f.weekday_factor,
+                "combined": f.combined_factor}[r.factor]
+        band = ("high" if f.combined_factor > 1.3 else "moderate" if f.combined_factor > 1.1
+                else "low" if f.combined_factor < 0.9 else "baseline")
+        assert r.multiplier == mult and r.pct_tile == int((mult - 1) * 100)
+        assert r.pct_table == round((mult - 1) * 100, 1) and r.band == band
+        assert r.is_holiday == (f.holiday_factor != 1)
