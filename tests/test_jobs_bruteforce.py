@@ -230,3 +230,52 @@ def test_date_request_validation_matches_rules(spark, data_root):
         g = got[(r.request_id,)]
         assert g.reject_reason == reason, (r, g)
         assert g.request_date == date
+
+
+def test_latest_sequence_matches_python(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    h = current_history(d)
+    h = h[h.week.between(1, 145)]
+    cols = ["checkout_price", "base_price", "emailer_for_promotion", "homepage_featured", "is_holiday", "num_orders"]
+    got = by_key(features.latest_sequence(spark, d), ["center_id", "meal_id"])
+    n = 0
+    for (c, m), g in h.groupby(["center_id", "meal_id"]):
+        g = g.sort_values("week")
+        if len(g) < 4:
+            assert (c, m) not in got
+            continue
+        last = g.tail(4)
+        r = got[(c, m)]
+        assert r.weeks == last.week.tolist()
+        assert r.features == [[0.0 if pd.isna(v) else float(v) for v in row] for row in last[cols].itertuples(index=False)]
+        n += 1
+    assert n == len(got)
+
+
+def test_forecast_export_context(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    centers, meals, hol = load(d, "centers"), load(d, "meals"), load(d, "holidays")
+    wx = load(d, "weather_daily").groupby(["city", "obs_date"])[["temperature", "precipitation"]].mean()
+    got = calendars.forecast_json_export(spark, d).collect()
+    cmap = {c.center_id: c for c in centers.itertuples()}
+    mmap = {m.meal_id: m for m in meals.itertuples()}
+    for r in got:
+        start = dt.date(2020, 1, 1) + dt.timedelta(days=7 * (r.week - 1))
+        assert r.week_start == start
+        meal = mmap.get(r.meal_id)
+        assert r.meal_name == (None if meal is None or meal.meal_name is None else meal.meal_name.strip())
+        c = cmap.get(r.center_id)
+        country = None if c is None or c.country is None else c.country.strip()
+        city = None if c is None or c.city is None else c.city.strip()
+        hits = hol[(hol.layer == "country") & (hol.country == country) & (hol.month == start.month)
+                   & (hol.day == start.day) & (hol.year.isna() | (hol.year == start.year))]
+        if len(hits):
+            best = hits.sort_values(["factor", "holiday_id"], ascending=[False, True]).iloc[0]
+            assert (r.holiday.is_holiday, r.holiday.name, r.holiday.factor) == (True, best["name"], best.factor)
+        else:
+            assert (r.holiday.is_holiday, r.holiday.name, r.holiday.factor) == (False, None, 1.0)
+        if (city, start) in wx.index:
+            t = wx.loc[(city, start)].temperature
+            assert close(r.weather.temperature, None if pd.isna(t) else float(t))
+        else:
+            assert r.weather.temperature is None and r.weather.precipitation is None
