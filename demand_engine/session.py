@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC timestamps, adaptive execution for skew and
@@ -43,7 +46,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path and spark.sparkContext.master.startswith("local"):
-        import tempfile
         path = tempfile.mkdtemp(prefix="demand-engine-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", path)
     if not path:
@@ -60,9 +62,6 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     local-mode session, where the driver is the only executor, may fall back
     to a new folder on the local disk.
     """
-    import tempfile
-    import uuid
-
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if path:
         return f"{path.rstrip('/')}/{name}/{uuid.uuid4().hex}"
