@@ -30,5 +30,21 @@ def sf01(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_root):
+    """The small copy of the tables with nulls, repeated rows and repeated keys, when present."""
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables next to the scale folders")
+    return path
+
+
+def scale_dir(data_root, scale):
+    path = os.path.join(data_root, scale)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {scale} tables")
+    return path
+
+
 def rows(df, order):
     return [r.asDict() for r in df.orderBy(*order).collect()]

@@ -9,6 +9,8 @@ import pytest
 
 from demand_engine.plans import calendars, features, forecasting, profiling
 
+from .conftest import scale_dir
+
 
 def load(data_dir, name):
     return pd.read_parquet(f"{data_dir}/{name}.parquet")
@@ -33,7 +35,7 @@ def close(a, b, tol=1e-9):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_demand_ewma_matches_pandas(spark, data_root, scale):
-    d = f"{data_root}/{scale}"
+    d = scale_dir(data_root, scale)
     h = current_history(d)
     h["expected"] = (h.groupby(["center_id", "meal_id"])["num_orders"]
                      .transform(lambda s: s.ewm(span=4, adjust=True, ignore_na=False).mean()))
@@ -45,7 +47,7 @@ def test_demand_ewma_matches_pandas(spark, data_root, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_describe_and_null_counts_match_pandas(spark, data_root, scale):
-    d = f"{data_root}/{scale}"
+    d = scale_dir(data_root, scale)
     wo = load(d, "weekly_orders")
     got = by_key(profiling.describe_numeric(spark, d), ["column_name"])
     numeric = [c for c in wo.columns if pd.api.types.is_numeric_dtype(wo[c]) and c != "loaded_at"]
@@ -140,7 +142,7 @@ def layered(hol, date, country):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_layered_holidays_match_rules(spark, data_root, scale):
-    d = f"{data_root}/{scale}"
+    d = scale_dir(data_root, scale)
     hol, centers = load(d, "holidays"), load(d, "centers")
     got = by_key(calendars.holiday_layered_lookup(spark, d), ["center_id", "date"])
     days = [dt.date(2022, 10, 12) + dt.timedelta(i) for i in range(70)]
@@ -193,8 +195,8 @@ def test_moving_average_horizon_matches_loop(spark, data_root):
     assert n == len(got)
 
 
-def test_date_request_validation_matches_rules(spark, data_root):
-    d = f"{data_root}/odd"
+def test_date_request_validation_matches_rules(spark, odd_dir):
+    d = odd_dir
     reqs, centers = load(d, "date_requests"), load(d, "centers")
     cities = {c.strip().lower() for c in centers.city.dropna()}
     got = by_key(calendars.validate_date_requests(spark, d), ["request_id"])

@@ -60,8 +60,8 @@ def test_evaluation_history_appends_one_row_per_center_and_run(spark, sf001, tmp
     assert len(per_run) == 2 and per_run[0]["count"] == per_run[1]["count"]
 
 
-def test_quarantine_holds_exactly_the_unusable_rows(spark, data_root):
-    d = f"{data_root}/odd"
+def test_quarantine_holds_exactly_the_unusable_rows(spark, odd_dir):
+    d = odd_dir
     bad = ingest.quarantined_orders(spark, d)
     orders = read_table(spark, d, "weekly_orders")
     unusable = orders.where(F.col("week").isNull() | F.col("center_id").isNull() | F.col("meal_id").isNull()
