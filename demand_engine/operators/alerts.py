@@ -152,8 +152,8 @@ def render_emails(pending: DataFrame, subject_prefix: str = "Demand alert") -> D
     """Deliverable emails: trimmed address, subject, escaped HTML body and a text body."""
     ok = usable_email(F.col("email")) & F.col("message").isNotNull() & (F.col("message") != "")
     name = html_escape(F.coalesce(F.trim("name"), F.lit("")))
-    html = F.concat(F.lit("<p>Hello "), name, F.lit(",</p><p>"), html_escape(F.col("message")),
-                    F.lit("</p><p>Regards,<br>Demand planning alerts</p>"))
+    html = F.concat(F.lit("<p>Hello "), name, F.lit(",</p>\n<p>"), html_escape(F.col("message")),
+                    F.lit("</p>\n<p>Regards,<br>Demand planning alerts</p>"))
     text = F.replace(F.replace(F.replace(F.col("html_body"), F.lit("<br>"), F.lit("\n")),
                                F.lit("<p>"), F.lit("")), F.lit("</p>"), F.lit(""))
     return (pending.where(ok)
