@@ -46,16 +46,19 @@ def latest_run_values(snapshots: DataFrame) -> DataFrame:
 
     The run is chosen before null and NaN values are dropped, so a run that
     covers a series with unusable values leaves that series without alerts.
+    Copies of a row collapse first (partial aggregation before the shuffle);
+    the rest are windows on the series key, whose rows are bounded by runs
+    times weeks.
     """
-    run_order = F.struct("created_at", "run_id")
-    latest = snapshots.groupBy(*K).agg(F.max(run_order).alias("_run"))
-    rows = (snapshots.join(latest, K, "inner")
-            .where((F.col("created_at") == F.col("_run.created_at"))
-                   & (F.col("run_id") == F.col("_run.run_id")))
-            .where(F.col("predicted_orders").isNotNull() & ~F.isnan("predicted_orders"))
-            .select(*K, "run_id", "week", "predicted_orders").dropDuplicates([*K, "week"]))
+    rows = (snapshots.select("run_id", "created_at", *K, "week", "predicted_orders")
+            .dropDuplicates(["run_id", *K, "week"]))
+    latest = F.max(F.struct("created_at", "run_id")).over(Window.partitionBy(*K))
+    run_rows = (rows.withColumn("_run", latest)
+                .where((F.col("created_at") == F.col("_run.created_at"))
+                       & (F.col("run_id") == F.col("_run.run_id")))
+                .where(F.col("predicted_orders").isNotNull() & ~F.isnan("predicted_orders")))
     w = Window.partitionBy(*K).orderBy(F.col("week").desc())
-    top = rows.withColumn("_rn", F.row_number().over(w)).where("_rn <= 2")
+    top = run_rows.withColumn("_rn", F.row_number().over(w)).where("_rn <= 2")
     return top.groupBy(*K).agg(
         F.max(F.when(F.col("_rn") == 1, F.col("predicted_orders"))).alias("last"),
         F.max(F.when(F.col("_rn") == 2, F.col("predicted_orders"))).alias("prev"),
