@@ -58,16 +58,20 @@ def correlation_matrix(df: DataFrame, cols: list[str], target: str) -> DataFrame
     """Pearson r for every ordered pair over pairwise non-null rows, and the rank
     of each column by its correlation with ``target``.
 
-    One pass: a single global aggregate computes the co-moments of every
-    unordered pair (partial aggregation leaves one row per input partition to
-    shuffle); the one-row result is unpivoted and mirrored into ordered pairs.
+    Each row becomes one (pair id, x, y) row per unordered pair and one grouped
+    aggregate keyed by the small integer pair id computes every correlation;
+    partial aggregation leaves one row per pair and input partition to
+    shuffle. The result is mirrored into ordered pairs.
     """
     pairs = [(x, y) for i, x in enumerate(cols) for y in cols[i:]]
-    wide = df.agg(*[safe_corr(F.col(y).cast("double"), F.col(x).cast("double")).alias(f"{x}|{y}")
-                    for x, y in pairs])
-    half = (wide.unpivot([], [f"{x}|{y}" for x, y in pairs], "pair", "r")
-            .select(F.split_part("pair", F.lit("|"), F.lit(1)).alias("x"),
-                    F.split_part("pair", F.lit("|"), F.lit(2)).alias("y"), "r"))
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("pair"), F.col(x).cast("double").alias("vx"), F.col(y).cast("double").alias("vy"))
+        for i, (x, y) in enumerate(pairs)])).alias("_p")).select("_p.*")
+    xs = F.array(*[F.lit(x) for x, _ in pairs])
+    ys = F.array(*[F.lit(y) for _, y in pairs])
+    half = (long.groupBy("pair").agg(safe_corr(F.col("vy"), F.col("vx")).alias("r"))
+            .select(F.element_at(xs, F.col("pair") + 1).alias("x"),
+                    F.element_at(ys, F.col("pair") + 1).alias("y"), "r"))
     mirrored = half.where(F.col("x") != F.col("y")).select(F.col("y").alias("x"), F.col("x").alias("y"), "r")
     full = half.unionByName(mirrored)
     w = Window.partitionBy("y").orderBy(F.col("r").desc_nulls_last(), F.col("x").asc())
