@@ -105,7 +105,7 @@ def _power(base: int, n: int) -> np.ndarray:
 
 
 def word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = True) -> np.ndarray:
-    """64-bit hash of every word, by default with A-Z lower-cased."""
+    """64-bit hash of the bytes from each start to its end, by default with A-Z lower-cased."""
     data = LOWER[data] if lower else data
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power(_BASE, len(data)), out=total[1:])
