@@ -49,9 +49,6 @@ def rolling_stats(df: DataFrame, value: str, sizes: list[int]) -> DataFrame:
     return df.withColumns(cols)
 
 
-EWMA_SEGMENT, EWMA_OVERLAP = 1000, 100
-
-
 def add_ewma(df: DataFrame, value: str, out: str = "ewma", span: float = 4.0) -> DataFrame:
     """Add the adjusted exponentially weighted mean of ``value`` over all
     earlier-or-equal rows of each series, in week order.
@@ -61,30 +58,26 @@ def add_ewma(df: DataFrame, value: str, out: str = "ewma", span: float = 4.0) ->
     stays at its value on the last non-null row. Null until the first value.
 
     The sums are running window sums with weights ``(1-α)^-k`` counted from
-    the start of a segment of rows, which is O(n) per series. Segments of
-    1000 rows keep the weights finite; each segment also sees the 100 rows
-    before it, and a row's mean is taken at its latest non-null row, whose
-    frame then reaches at least 100 rows back, so older rows would change the
-    result by less than (1-α)^100 relative to it.
+    the start of a segment of rows. Segments are as long as the weights stay
+    finite, and each one starts from the closing sums of those before it.
     """
-    decay = 1.0 - 2.0 / (span + 1.0)
-    seg_len, overlap = EWMA_SEGMENT, EWMA_OVERLAP
+    decay = max(1.0 - 2.0 / (span + 1.0), 1e-12)
+    seg_len = max(1, int(300 / -math.log(decay)))
     series = Window.partitionBy(*K).orderBy("week")
-    x = F.col(value)
-    ranked = df.withColumn("_r", F.row_number().over(series) - 1)
-    own_seg = F.floor(F.col("_r") / seg_len)
-    copies = F.when(F.pmod(F.col("_r"), F.lit(seg_len)) >= seg_len - overlap,
-                    F.array(own_seg, own_seg + 1)).otherwise(F.array(own_seg))
-    rows = ranked.select("*", F.explode(copies).alias("_seg"))
-    weight = F.pow(F.lit(1.0 / decay), F.col("_r") - (F.col("_seg") * seg_len - overlap))
-    running = (Window.partitionBy(*K, "_seg").orderBy("_r")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    num = F.sum(weight * F.coalesce(x, F.lit(0.0))).over(running)
-    den = F.sum(F.when(x.isNotNull(), weight).otherwise(F.lit(0.0))).over(running)
-    at_values = (rows.withColumn("_e", F.when(x.isNotNull(), num / den))
-                 .where(F.floor(F.col("_r") / seg_len) == F.col("_seg")))
+    rows = df.withColumn("_r", F.row_number().over(series) - 1).withColumns(
+        {"_seg": F.floor(F.col("_r") / seg_len), "_k": F.pmod(F.col("_r"), F.lit(seg_len))})
+    x, weight = F.col(value), F.pow(F.lit(1.0 / decay), F.col("_k"))
+    running = Window.partitionBy(*K, "_seg").orderBy("_r").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumns({
+        "_num": F.sum(weight * F.coalesce(x, F.lit(0.0))).over(running),
+        "_den": F.sum(F.when(x.isNotNull(), weight).otherwise(F.lit(0.0))).over(running)})
+    closing = F.when(F.col("_k") == seg_len - 1, F.struct((F.col("_num") * decay ** (seg_len - 1)).alias("n"),
+                                                          (F.col("_den") * decay ** (seg_len - 1)).alias("d")))
+    rows = rows.withColumn("_closed", F.collect_list(closing).over(series.rowsBetween(Window.unboundedPreceding, -1)))
+    carry = lambda part: F.aggregate("_closed", F.lit(0.0), lambda total, c: total * decay ** seg_len + c[part]) * decay
+    at_values = rows.withColumn("_e", F.when(x.isNotNull(), (F.col("_num") + carry("n")) / (F.col("_den") + carry("d"))))
     carried = F.last("_e", ignorenulls=True).over(series.rowsBetween(Window.unboundedPreceding, 0))
-    return at_values.withColumn(out, carried).drop("_r", "_seg", "_e")
+    return at_values.withColumn(out, carried).drop("_r", "_seg", "_k", "_num", "_den", "_closed", "_e")
 
 
 def cyclical_week(df: DataFrame, period: int = 52) -> DataFrame:

@@ -1,10 +1,13 @@
 """Write steps: merges into new snapshots are idempotent and never overwrite what they read."""
 
 import datetime as dt
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from demand_engine.plans import alerts, evaluation, ingest
+from demand_engine.operators import features
+from demand_engine.plans import alerts, evaluation, forecasting, ingest, planning
 from demand_engine.sources import snapshots
 from demand_engine.sources.tables import read_table
 
@@ -89,3 +92,44 @@ def test_feature_partition_is_reused_per_base_year(spark, tmp_path):
     assert [r.k for r in a.collect()] == [1] and [r.k for r in b.collect()] == [1]
     assert [r.k for r in c.collect()] == [3] and [r.k for r in d.collect()] == [4]
     assert [r.k for r in snapshots.materialize_partition(spark, build(5), root, "base_year", 2025).collect()] == [3]
+
+
+def test_landing_twice_leaves_the_quarantine_unchanged(spark, sf001, tmp_path):
+    orders, bad = read_table(spark, sf001, "weekly_orders"), str(tmp_path / "quarantine")
+    ingest.land_orders(spark, orders, str(tmp_path / "curated"), bad)
+    first = spark.read.parquet(bad).count()
+    ingest.land_orders(spark, orders, str(tmp_path / "curated"), bad)
+    assert first > 0 and spark.read.parquet(bad).count() == first
+
+
+def test_outbox_takes_new_notifications_once(spark, sf001, tmp_path):
+    rows, path = alerts.enqueue_notifications(spark, sf001), str(tmp_path / "outbox")
+    for _ in range(2):
+        alerts.append_outbox(rows, path)
+        assert spark.read.parquet(path).count() == rows.count() > 0
+
+
+def test_own_forecast_run_can_be_planned_from(spark, sf001, tmp_path):
+    for name in os.listdir(sf001):
+        if name != "forecast_snapshots.parquet":
+            os.symlink(os.path.join(sf001, name), tmp_path / name)
+    series = read_table(spark, sf001, "alert_rules").select("center_id", "meal_id").distinct()
+    forecast = series.withColumns({"week": F.explode(F.sequence(F.lit(146), F.lit(155))),
+                                   "forecast": F.lit(1e6) + F.col("meal_id")})
+    forecasting.write_forecast_run(forecast, str(tmp_path / "forecast_snapshots.parquet"), 9, dt.datetime(2022, 10, 20))
+    assert planning.simple_inventory_plan(spark, str(tmp_path)).count() == forecast.count()
+    assert alerts.threshold_alerts(spark, str(tmp_path)).where("last >= 1e6").count() > 0
+
+
+def test_ewma_matches_its_definition_for_any_span(spark):
+    values = [None if i % 7 == 3 else float(i * i % 101) for i in range(1100)]
+    df = spark.createDataFrame([(1, 1, i, v) for i, v in enumerate(values)],
+                               "center_id long, meal_id long, week int, v double")
+    for span in (1.05, 4.0, 200.0):
+        decay, num, den, last, want = 1 - 2 / (span + 1), 0.0, 0.0, None, []
+        for v in values:
+            num, den = num * decay + (v or 0.0), den * decay + (v is not None)
+            last = num / den if v is not None else last
+            want.append(last)
+        got = [r.ewma for r in features.add_ewma(df, "v", span=span).orderBy("week").collect()]
+        assert got == pytest.approx(want, rel=1e-9)
