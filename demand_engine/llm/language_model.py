@@ -107,7 +107,7 @@ def _place(h: np.ndarray, buckets: int) -> np.ndarray:
 def word_table(docs: DataFrame, buckets: int) -> DataFrame:
     """Training counts of all words by partition: (bucket, keys, counts, and sums over them)."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in texts.slices(batches):
             keys, counts = np.unique(tokens(b["text"])[0], return_counts=True)
             rows = [(i, pack(keys[at]), pack(counts[at])) for i, at in _by_bucket(_place(keys, buckets), buckets)]
             yield pa.record_batch([pa.array([r[i] for r in rows], pa.binary() if i else pa.int32()) for i in range(3)],
@@ -164,7 +164,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts, _, _ = model.value
-        for number, b in enumerate(batches):
+        for number, b in enumerate(texts.slices(batches)):
             block, n = TaskContext.get().partitionId() << 32 | number, b.num_rows
             h, row = tokens(b["text"])
             out = np.asarray(b["held_out"].to_pylist(), bool)

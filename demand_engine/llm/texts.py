@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,6 +83,17 @@ def chunks(column: pa.Array, most: int = CHUNK_BYTES) -> Iterator[tuple[int, np.
         first = last
 
 
+def slices(batches: Iterator[pa.RecordBatch], most: int = 4 * CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of about ``most`` bytes of ``text``, so that arrays per word stay small."""
+    for b in batches:
+        size = np.cumsum(pc.fill_null(pc.binary_length(b["text"]), 0).to_numpy(zero_copy_only=False))
+        first = 0
+        while first < b.num_rows:
+            last = max(first + 1, int(np.searchsorted(size, (size[first - 1] if first else 0) + most, "right")))
+            yield b.slice(first, last - first)
+            first = last
+
+
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(start, end, row) of every word; words never cross a text's end."""
     gap = SPACE[data]
