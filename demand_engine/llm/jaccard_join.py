@@ -32,7 +32,7 @@ from demand_engine.llm.texts import pack, read_table, settle, unpack
 
 BITS = 4096
 #: Shingles that one side of a comparison task holds.
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 4_000_000
 _FACTOR = np.uint64(0x9FB21C651E98DF25)
 
 
@@ -66,8 +66,9 @@ def set_hash(shingles: np.ndarray) -> int:
 def slice_keys(shingles: np.ndarray, threshold: float) -> np.ndarray:
     """Keys of the set's slices in its own size band and the one below.
 
-    Sets of the given similarity have a key in common. A slice without any
-    shingle is left out unless the set has too few others to be sure of that.
+    Sets of the given similarity have a key in common: they differ in fewer slices
+    than each one keeps. Only the fullest slices are kept, as texts that merely
+    share a passage may agree in a slice of one or two shingles.
     """
     size, out = len(shingles), []
     differences = lambda n: int(n * (1 / threshold - 1) + 1e-9)
@@ -75,11 +76,10 @@ def slice_keys(shingles: np.ndarray, threshold: float) -> np.ndarray:
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(texts.mix(shingles))])
     for band in {own, max(own - 1, 0)} if threshold < 1 else {0}:
         most = differences(threshold ** -(band + 1) + 1) if threshold < 1 else 0
-        slices = int(1.15 * (most + 1)) + 2 if most else 1
+        slices = int(1.3 * (most + 1)) + 2 if most else 1
         ends = np.searchsorted((shingles >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32), np.arange(slices + 1))
-        filled = np.flatnonzero(np.diff(ends))
-        if len(filled) <= min(most, differences(size)):
-            filled = np.arange(slices)
+        held = np.diff(ends)
+        filled = np.flatnonzero(held >= np.sort(held)[::-1][min(most, differences(size))])
         place = texts.mix((filled + (band << 32) + 1).astype(np.uint64))
         out.append(texts.mix(sums[ends[filled + 1]] - sums[ends[filled]] + place))
     return np.concatenate(out)
