@@ -139,18 +139,25 @@ def jaccard_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataF
             sets = {set_hash(s): slice_keys(s, threshold) for _, s in shingle_sets(b["text"], n)}
             keys = np.concatenate([np.zeros(0, np.uint64), *sets.values()])
             nodes = np.repeat(np.array(list(sets), np.int64), [len(k) for k in sets.values()])
-            order = np.argsort(keys)
-            keys, nodes = keys[order], nodes[order]
-            ends = np.searchsorted((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1))
+            bucket = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+            order = np.lexsort((nodes, bucket))
+            keys, nodes, bucket = keys[order], nodes[order], bucket[order]
+            # A node is written once for all its keys in a bucket.
+            run = np.flatnonzero(np.r_[True, (nodes[1:] != nodes[:-1]) | (bucket[1:] != bucket[:-1])][:len(keys)])
+            held = np.diff(np.r_[run, len(keys)]).astype(np.uint32)
+            ends = np.searchsorted(bucket, np.arange(buckets + 1))
+            runs = np.searchsorted(run, ends)
             full = np.flatnonzero(np.diff(ends))
             yield pa.record_batch([pa.array(full.astype(np.int32)),
                                    pa.array([pack(keys[ends[i]:ends[i + 1]]) for i in full], pa.binary()),
-                                   pa.array([pack(nodes[ends[i]:ends[i + 1]]) for i in full], pa.binary())],
-                                  ["bucket", "keys", "nodes"])
+                                   pa.array([pack(nodes[run[runs[i]:runs[i + 1]]]) for i in full], pa.binary()),
+                                   pa.array([pack(held[runs[i]:runs[i + 1]]) for i in full], pa.binary())],
+                                  ["bucket", "keys", "nodes", "held"])
 
     def agreeing(rows: pd.DataFrame) -> pd.DataFrame:
         keys = np.concatenate([unpack(k, np.uint64) for k in rows["keys"]])
-        nodes = np.concatenate([unpack(k, np.int64) for k in rows["nodes"]])
+        nodes = np.concatenate([np.repeat(unpack(k, np.int64), unpack(h, np.uint32))
+                                for k, h in zip(rows["nodes"], rows["held"])])
         order = np.lexsort((nodes, keys))
         keys, nodes = keys[order], nodes[order]
         first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
@@ -158,7 +165,7 @@ def jaccard_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataF
         return pd.DataFrame({"a": nodes, "b": least})[nodes != least].drop_duplicates()
 
     sets = settle(docs.mapInArrow(measured, "doc_id long, n_shingles long, node long"))
-    tiles = connected_components(docs.select("text").mapInArrow(sliced, "bucket int, keys binary, nodes binary")
+    tiles = connected_components(docs.select("text").mapInArrow(sliced, "bucket int, keys binary, nodes binary, held binary")
                                  .groupBy("bucket").applyInPandas(agreeing, "a long, b long"))
     known = sets.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least_id"),
                                                              F.first("n_shingles").alias("n_shingles"))
