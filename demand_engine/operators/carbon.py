@@ -64,17 +64,15 @@ def _score(intensity: Column, waste_rate: Column, cp: CarbonParams) -> Column:
             + F.lit(20.0 * cp.renewable) + F.lit(float(cp.points)))
 
 
-def detailed_report(costs: DataFrame, stock: DataFrame, by: list[str],
-                    cp: CarbonParams = CarbonParams(), f: str = "forecast") -> DataFrame:
-    """Footprint in tonnes of the detailed plan, from its costs and daily timeline."""
-    level = stock.groupBy(*by).agg(F.sum("inventory_level").alias("_level"))
+def detailed_report(costs: DataFrame, by: list[str], cp: CarbonParams = CarbonParams()) -> DataFrame:
+    """Footprint in tonnes of the detailed plan, from its costs per group."""
     units = F.coalesce(F.col("total_units"), F.lit(0)).cast("double")
     transport = units * cp.distance_km * cp.transport_factor / 1000
-    storage = F.col("_level") * cp.storage_factor / 1000
+    storage = F.col("total_level") * cp.storage_factor / 1000
     packaging = units * cp.packaging_factor / 1000
     waste = F.col("waste") * WASTE_FACTOR / 1000
-    df = costs.join(level, by, "left").select(
-        *by, units.alias("_U"), F.col("waste"), transport.alias("_transport"), storage.alias("_storage"),
+    df = costs.select(
+        *by, "service_level", units.alias("_U"), F.col("waste"), transport.alias("_transport"), storage.alias("_storage"),
         packaging.alias("_packaging"), waste.alias("_waste"),
         (transport + storage + packaging + waste).alias("_total"),
         F.coalesce(F.col("total_forecast"), F.lit(0.0)).alias("_D"))
@@ -89,7 +87,7 @@ def detailed_report(costs: DataFrame, stock: DataFrame, by: list[str],
         round_scaled("_packaging", 2).alias("packaging_t"),
         round_scaled("_waste", 2).alias("waste_t"),
         F.col("_total").alias("total_t"),
-        "per_unit", "intensity", "waste_rate",
+        "per_unit", "intensity", "waste_rate", "service_level",
         round_half_even_exact(_score(F.col("intensity"), F.col("waste_rate"), cp), 1).alias("score"))
 
 

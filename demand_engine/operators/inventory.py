@@ -36,19 +36,20 @@ class PlanParams:
     shortage_cost: float = 10.0
 
 
-def _w(order: str = "week") -> Window:
-    return Window.partitionBy(*K).orderBy(order)
+def _w(order: str = "week", keys: list[str] = K) -> Window:
+    return Window.partitionBy(*keys).orderBy(order)
 
 
 # ---------------------------------------------------------------- simple plan
 
-def simple_plan(forecast: DataFrame, p: PlanParams = PlanParams(), f: str = "forecast") -> DataFrame:
-    """Dashboard plan per forecast row (see module doc)."""
+def simple_plan(forecast: DataFrame, p: PlanParams = PlanParams(), f: str = "forecast",
+                keys: list[str] = K) -> DataFrame:
+    """Dashboard plan per forecast row (see module doc); ``keys`` name one forecast's series."""
     grow = F.lit(1.0 + p.buffer)
     fc = F.col(f)
     out = forecast.withColumns({
         "base_inventory": fc * grow,
-        "lead_time_demand": F.avg(fc).over(_w().rowsBetween(1 - p.lead_periods, 0))})
+        "lead_time_demand": F.avg(fc).over(_w(keys=keys).rowsBetween(1 - p.lead_periods, 0))})
     req = F.col("required_inventory")
     out = out.withColumn("required_inventory",
                          F.greatest(F.col("base_inventory"), F.col("lead_time_demand") * p.lead_periods * grow))
@@ -105,6 +106,35 @@ def plan_against_actuals(plan: DataFrame, actual: str = "num_orders",
             .withColumn("covered", F.col("shortage_units") == 0))
 
 
+def policy_costs(forecast: DataFrame, actuals: DataFrame, by: list[str], buffers: list[int], leads: list[int],
+                 p: PlanParams = PlanParams()) -> DataFrame:
+    """What each pair of buffer (percent) and lead time would have cost per group against actual orders.
+
+    ``actuals`` holds ``actual`` per series and week; forecast rows without one count
+    for lead times but cost nothing. Returns ``plan_rows`` and ``policies``, an array of
+    (cents, buffer_pct, lead_periods, cost). All settings share one window pass and one
+    aggregation.
+    """
+    fc = F.col("forecast")
+    leading = {f"_lead_{n}": F.avg(fc).over(_w().rowsBetween(1 - n, 0)) for n in leads}
+    rows = forecast.withColumns(leading).join(actuals, [*K, "week"])
+
+    def cost(buffer: int, lead: int) -> Column:
+        grow = F.lit(1.0 + buffer / 100)
+        required = F.greatest(fc * grow, F.col(f"_lead_{lead}") * lead * grow)
+        final = F.ceil(required + required * p.spoilage)
+        return (final * (p.storage_cost * DAYS_PER_WEEK + p.transport_cost)
+                + F.greatest(F.lit(0.0), F.col("actual") - final) * p.shortage_cost)
+
+    settings = [(b, n) for b in buffers for n in leads]
+    sums = rows.groupBy(*by).agg(F.count("*").alias("plan_rows"),
+                                 *[F.sum(cost(b, n)).alias(f"_{b}_{n}") for b, n in settings])
+    return sums.select(*by, "plan_rows", F.array(*[
+        F.struct(F.round(F.col(f"_{b}_{n}") * 100).cast("bigint").alias("cents"), F.lit(b).alias("buffer_pct"),
+                 F.lit(n).alias("lead_periods"), F.col(f"_{b}_{n}").alias("cost")) for b, n in settings])
+        .alias("policies"))
+
+
 # -------------------------------------------------------------- detailed plan
 
 def detailed_requirements(forecast: DataFrame, p: PlanParams = PlanParams(),
@@ -170,6 +200,7 @@ def detailed_costs(stock: DataFrame, by: list[str], p: PlanParams = PlanParams()
         F.sum("shortage_units").alias("_short_units"),
         F.sum("daily_demand").alias("_demand"),
         F.sum(F.when(day1, F.col(f))).alias("_forecast"),
+        F.sum("inventory_level").alias("total_level"),
         F.avg("inventory_level").alias("mean_level"))
     transport = F.coalesce(F.col("_units"), F.lit(0)).cast("double") * p.transport_cost
     spoil_cost = F.col("_spoil_units") * unit_cost
@@ -185,7 +216,7 @@ def detailed_costs(stock: DataFrame, by: list[str], p: PlanParams = PlanParams()
         (F.col("_storage") + transport + F.col("_shortage") + spoil_cost).alias("total_cost"),
         service.alias("service_level"),
         (F.coalesce(F.col("_units"), F.lit(0)).cast("double") * p.spoilage).alias("waste"),
-        "mean_level",
+        "mean_level", "total_level",
         F.col("_units").alias("total_units"),
         F.col("_forecast").alias("total_forecast"))
 

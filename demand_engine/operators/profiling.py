@@ -94,12 +94,14 @@ def autocorrelation(series_values: DataFrame, max_lag: int = 52, min_n: int = 11
            .withColumn("_m", F.aggregate("_x", F.lit(0.0), lambda a, v: a + v) / F.col("n"))
            .withColumn("_d", F.transform("_x", lambda v: v - F.col("_m")))
            .withColumn("_den", F.aggregate("_d", F.lit(0.0), lambda a, v: a + v * v)))
-    lagged = per.select(*K, "n", "_d", "_den", F.explode(
-        F.sequence(F.lit(1), F.least(F.lit(max_lag), F.col("n") - 1))).alias("lag"))
-    num = F.aggregate(F.sequence(F.lit(1), F.col("n") - F.col("lag")), F.lit(0.0),
-                      lambda a, t: a + F.element_at("_d", t) * F.element_at("_d", t + F.col("lag")))
+    # All lags are computed beside the series' one array; only the results are exploded.
+    products = F.transform(F.sequence(F.lit(1), F.least(F.lit(max_lag), F.col("n") - 1)), lambda lag: F.aggregate(
+        F.sequence(F.lit(1), F.col("n") - lag), F.lit(0.0),
+        lambda a, t: a + F.element_at("_d", t) * F.element_at("_d", t + lag)))
+    lagged = (per.select(*K, "n", "_den", F.posexplode(products).alias("_pos", "_num"))
+              .withColumn("lag", F.col("_pos") + 1))
     sqrt_n = F.sqrt(F.col("n").cast("double"))
     return lagged.select(*K, "lag",
-                         F.when(F.col("_den") != 0, num / F.col("_den")).alias("r"),
+                         F.when(F.col("_den") != 0, F.col("_num") / F.col("_den")).alias("r"),
                          (F.lit(1.96) / sqrt_n).alias("band95"),
                          (F.lit(2.576) / sqrt_n).alias("band99"))

@@ -83,7 +83,8 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: list[float],
         (F.col("_first") + F.ceil("_q.k")).alias("_hi"))
     targets = wanted.groupBy("_g").agg(F.array_distinct(F.flatten(F.collect_list(F.array("_lo", "_hi"))))
                                        .alias("_targets"))
-    found = (ranged.join(targets, "_g")
+    # One row per group, and groups are column names: small whatever the number of values.
+    found = (ranged.join(F.broadcast(targets), "_g")
              .select("_g", "_v", F.explode(F.filter("_targets", lambda t: (t >= F.col("_start")) & (t <= F.col("_end"))))
                      .alias("_t")))
     lo = found.select("_g", F.col("_t").alias("_lo"), F.col("_v").alias("_vlo"))

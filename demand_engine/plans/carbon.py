@@ -16,16 +16,15 @@ REPORT_COLUMNS = ("center_id bigint, transport_t double, storage_t double, packa
 
 
 def _detailed(spark, data_dir, params, cp):
-    stock = daily_stock_frame(spark, data_dir, params)
-    costs = inv.detailed_costs(stock, BY_CENTER, params)
-    return stock, costs, co.detailed_report(costs, stock, BY_CENTER, cp)
+    costs = inv.detailed_costs(daily_stock_frame(spark, data_dir, params), BY_CENTER, params)
+    return co.detailed_report(costs, BY_CENTER, cp)
 
 
 def carbon_report_detailed(spark: SparkSession, data_dir: str,
                            params: inv.PlanParams = inv.PlanParams(),
                            cp: co.CarbonParams = co.CarbonParams()) -> DataFrame:
     """Footprint of the detailed plan per center, in tonnes, with intensity and score."""
-    return shape(_detailed(spark, data_dir, params, cp)[2], REPORT_COLUMNS)
+    return shape(_detailed(spark, data_dir, params, cp), REPORT_COLUMNS)
 
 
 def carbon_report_simple(spark: SparkSession, data_dir: str,
@@ -51,7 +50,7 @@ def carbon_advice_detailed(spark: SparkSession, data_dir: str,
                            params: inv.PlanParams = inv.PlanParams(),
                            cp: co.CarbonParams = co.CarbonParams()) -> DataFrame:
     """Ordered carbon recommendations per center for the detailed plan."""
-    report = _detailed(spark, data_dir, params, cp)[2]
+    report = _detailed(spark, data_dir, params, cp)
     out = co.carbon_advice(report, BY_CENTER, cp, rounded_compare=True, closing_rules=True)
     return shape(out, "center_id bigint, position int, code string")
 
@@ -69,9 +68,8 @@ def industry_benchmark_gap(spark: SparkSession, data_dir: str,
                            params: inv.PlanParams = inv.PlanParams(),
                            cp: co.CarbonParams = co.CarbonParams()) -> DataFrame:
     """Distance of intensity, waste rate, renewable share and service level from benchmarks."""
-    _, costs, report = _detailed(spark, data_dir, params, cp)
-    metrics = (report.select("center_id", "intensity", "waste_rate")
-               .join(costs.select("center_id", "service_level"), "center_id")
+    metrics = (_detailed(spark, data_dir, params, cp)
+               .select("center_id", "intensity", "waste_rate", "service_level")
                .withColumn("renewable", F.lit(float(cp.renewable))))
     return shape(co.benchmark_gap(metrics, BY_CENTER),
                  "center_id bigint, metric string, value double, benchmark double, gap_pct double")

@@ -12,10 +12,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.numeric import nan_to_null
 from ..operators import evaluation as ev
 from ..operators.history import moving_average_prediction
 from ..operators.normality import normality_by_group
-from .common import history, shape
+from ..sources import snapshots
+from .common import history, shape, tables
+from .ingest import merged_history
 
 
 def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +54,26 @@ def append_evaluation_history(metrics: DataFrame, path: str) -> None:
     metrics.write.mode("append").parquet(path)
 
 
+def evaluation_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Accuracy of every forecast run per center against the orders that came in later.
+
+    With ``path``, rows of runs and centers that the evaluation history there does not
+    hold yet are appended to it."""
+    runs, value = tables(spark, data_dir).forecast_snapshots, nan_to_null("predicted_orders")
+    key = ["center_id", "meal_id", "week"]
+    predicted = (runs.where(value.isNotNull()).groupBy("run_id", *key)
+                 .agg(F.max(F.greatest(value, F.lit(0.0))).alias("predicted")))
+    actual = merged_history(spark, data_dir).where("num_orders is not null").select(
+        *key, F.col("num_orders").alias("actual"))
+    out = ev.accuracy_metrics(predicted.join(actual, key), ["run_id", "center_id"]).join(
+        runs.groupBy("run_id").agg(F.max("created_at").alias("run_at")), "run_id")
+    out = shape(out, "center_id bigint, run_id bigint, run_at timestamp, n bigint, mae double, rmse double, "
+                     "mape double, wmape double, r2 double, bias double, tracking double")
+    if path:
+        snapshots.append_new(out, path, "run_id", "center_id")
+    return out
+
+
 def residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series: residual mean and deviation, Durbin-Watson and prediction/error correlation."""
     out = ev.residual_diagnostics(baseline_predictions(spark, data_dir), ["center_id", "meal_id"])

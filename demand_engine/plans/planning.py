@@ -6,9 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.numeric import nan_to_null
 from ..operators import inventory as inv
 from ..operators.history import moving_average_prediction
-from .common import forecast, history, shape
+from .common import forecast, history, shape, tables
+from .ingest import merged_history
 
 BY_CENTER = ["center_id"]
 
@@ -159,3 +161,33 @@ def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
                                           F.col("forecast").alias("value"))
     return shape(actual.unionByName(fc),
                  "center_id bigint, meal_id bigint, week int, kind string, value double")
+
+
+def yearly_forecast_plans(spark: SparkSession, data_dir: str, base_year: int | None = None,
+                          params: inv.PlanParams = inv.PlanParams()) -> DataFrame:
+    """Units and cost per center of the dashboard plan for the forecast file of ``base_year``, or of each year.
+
+    Years are planned apart; a year without a file gives no rows."""
+    rows = tables(spark, data_dir).yearly_forecasts
+    if base_year is not None:
+        rows = rows.where(F.col("base_year") == base_year)
+    series = ["base_year", "center_id", "meal_id"]
+    value = F.coalesce(*[nan_to_null(c) for c in ("predicted_orders", "prediction", "predicted_demand")])
+    yearly = (rows.where(value.isNotNull()).groupBy(*series, "week")
+              .agg(F.max(F.greatest(value, F.lit(0.0))).alias("forecast")))
+    out = inv.simple_plan_summary(inv.simple_plan(yearly, params, keys=series), ["base_year", "center_id"])
+    return shape(out, "base_year int, center_id bigint, weeks bigint, total_units bigint, total_cost double, "
+                      "cost_per_week double")
+
+
+def stock_policy_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The buffer (5 to 30 percent) and lead time (1 to 7 weeks) that would have served each
+    center's actual orders at the lowest cost, beside the cost of the default setting."""
+    actuals = merged_history(spark, data_dir).where("num_orders is not null").select(
+        "center_id", "meal_id", "week", F.col("num_orders").alias("actual"))
+    costs = inv.policy_costs(forecast(spark, data_dir), actuals, BY_CENTER, list(range(5, 31, 5)), list(range(1, 8)))
+    default = F.filter("policies", lambda s: (s["buffer_pct"] == 10) & (s["lead_periods"] == 3))[0]
+    out = costs.select("center_id", "plan_rows", F.array_min("policies").alias("best"), default["cost"].alias("default_cost"))
+    return shape(out.select("*", "best.*").withColumnRenamed("cost", "total_cost"),
+                 "center_id bigint, buffer_pct int, lead_periods int, plan_rows bigint, total_cost double, "
+                 "default_cost double")

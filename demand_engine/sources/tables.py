@@ -55,6 +55,11 @@ SCHEMAS: dict[str, T.StructType] = {
                              ("city", S), ("model_year", S)),
 }
 
+# A later delivery of order files has the columns of the first.
+SCHEMAS["order_updates"] = SCHEMAS["weekly_orders"]
+SCHEMAS["yearly_forecasts"] = _schema(("base_year", I), ("center_id", L), ("meal_id", L), ("week", I),
+                                      ("predicted_orders", D), ("prediction", D), ("predicted_demand", D))
+
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Cast declared columns to their types; keep undeclared columns as they are."""

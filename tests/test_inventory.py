@@ -87,7 +87,7 @@ def test_stock_never_negative_and_closed_form(spark):
 def test_carbon_detailed_tonnes(fc):
     stock = inv.daily_stock(inv.detailed_requirements(fc))
     costs = inv.detailed_costs(stock, ["center_id"])
-    r = co.detailed_report(costs, stock, ["center_id"]).first()
+    r = co.detailed_report(costs, ["center_id"]).first()
     assert r.transport_t == pytest.approx(16.88)
     assert r.storage_t == pytest.approx(1.6)
     assert r.packaging_t == pytest.approx(0.34)
