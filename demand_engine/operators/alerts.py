@@ -117,12 +117,12 @@ def new_outbox_rows(alerts: DataFrame, outbox: DataFrame) -> DataFrame:
 # -------------------------------------------------------------------- outbox
 
 def pending_with_recipient(outbox: DataFrame, users: DataFrame) -> DataFrame:
-    """Unsent outbox rows with recipient, oldest first, as ``position`` from 1.
+    """Unsent outbox rows with their recipient."""
+    return outbox.where(~F.col("is_sent")).join(users.select("user_id", "name", "email"), "user_id", "inner")
 
-    The position is a global order computed by a distributed sort.
-    """
-    pending = outbox.where(~F.col("is_sent")).join(users.select("user_id", "name", "email"),
-                                                  "user_id", "inner")
+
+def oldest_first(pending: DataFrame) -> DataFrame:
+    """Add the place of each outbox row, oldest first, as ``position`` from 1, by a distributed sort."""
     order = [F.col("sent_at").asc_nulls_first(), F.col("created_at").asc(), F.col("notification_id").asc()]
     return global_positions(pending, order, "position")
 

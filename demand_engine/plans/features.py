@@ -101,11 +101,12 @@ def impute_promotion_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing promotion types filled with the most frequent one, then one indicator per value.
 
     The vocabulary is the sorted set of stored values, a categorical column's
-    distinct values, evaluated once as a scalar subquery.
+    distinct values. It and the most frequent value come from one count per value.
     """
     h = history(spark, data_dir)
-    mode = h.select(F.mode("promotion_type", True)).scalar()
-    vocab = h.select(F.array_sort(F.collect_set("promotion_type"))).scalar()
+    counts = h.where("promotion_type is not null").groupBy("promotion_type").agg(F.count("*").alias("n"))
+    mode = counts.orderBy(F.desc("n"), "promotion_type").limit(1).select("promotion_type").scalar()
+    vocab = counts.select(F.array_sort(F.collect_list("promotion_type"))).scalar()
     filled = F.coalesce(F.col("promotion_type"), mode)
     out = (h.select("center_id", "meal_id", "week", filled.alias("_filled"),
                     F.explode(vocab).alias("promo_value"))

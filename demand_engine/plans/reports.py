@@ -97,12 +97,10 @@ def alert_store_sync(spark: SparkSession, data_dir: str, store: AlertStore | Non
         "notification_id", "user_id", "rule_id", "message", "is_sent",
         F.current_timestamp().alias("created_at"), "sent_at")
     appended = {"subscribers": new_users, "notifications": new_outbox}
+    # Counted before the append, after which the store holds the new rows already.
+    counts = [(name, df.count(), appended[name].count() if name in appended else 0)
+              for name, df in (("subscribers", users), ("alert_rules", rules), ("notifications", outbox))]
     if store.writable:
         for name, rows in appended.items():
             store.append(name, rows)
-    counts = [spark.range(1).select(F.lit(name).alias("table_name"),
-                                    F.lit(df.count()).alias("rows_read"),
-                                    F.lit(appended[name].count() if name in appended else 0).alias("rows_appended"))
-              for name, df in (("subscribers", users), ("alert_rules", rules), ("notifications", outbox))]
-    out = counts[0].unionByName(counts[1]).unionByName(counts[2])
-    return shape(out, "table_name string, rows_read bigint, rows_appended bigint")
+    return spark.createDataFrame(counts, "table_name string, rows_read bigint, rows_appended bigint")

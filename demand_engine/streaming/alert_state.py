@@ -11,7 +11,6 @@ in the same micro-batch.
 
 from __future__ import annotations
 
-import math
 import sys
 from collections.abc import Iterator
 
@@ -35,19 +34,13 @@ OUTPUT_SCHEMA = ("center_id bigint, meal_id bigint, last_week int, last double,
 
 
 def _merge(held: list[tuple], rows: pd.DataFrame) -> list[tuple]:
-    entries = {w: (c, v) for w, c, v in held}
-    for w, c, v in rows[["week", "created_us", "predicted_orders"]].itertuples(index=False):
-        if v is None or w is None or c is None or (isinstance(v, float) and math.isnan(v)):
-            continue
-        w, c = int(w), int(c)
-        if w in entries:
-            if c > entries[w][0]:
-                entries[w] = (c, float(v))
-        else:
-            entries[w] = (c, float(v))
-            if len(entries) > 2:
-                entries.pop(min(entries))
-    return sorted(((w, c, v) for w, (c, v) in entries.items()), reverse=True)
+    """The two highest weeks with their latest values; of equally late ones the first stays."""
+    usable = rows[["week", "created_us", "predicted_orders"]].dropna()
+    if held:
+        usable = pd.concat([pd.DataFrame(held, columns=usable.columns), usable])
+    top = (usable.sort_values(["week", "created_us"], ascending=False, kind="stable")
+           .drop_duplicates("week").head(2))
+    return [(int(w), int(c), float(v)) for w, c, v in top.itertuples(index=False)]
 
 
 def update_state(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -75,10 +68,13 @@ def state_updates(stream: DataFrame) -> DataFrame:
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, tables_dir: str) -> None:
-    batch.write.mode("overwrite").parquet(f"{root}/states/batch={batch_id}")
+    path = f"{root}/states/batch={batch_id}"
+    batch.write.mode("overwrite").parquet(path)
+    # The states are read back, so that they are computed once and the alerts fit them.
+    states = spark.read.schema(OUTPUT_SCHEMA).parquet(path)
     rules = al.active_rules_with_owner(read_table(spark, tables_dir, "alert_rules"),
                                        read_table(spark, tables_dir, "subscribers"))
-    al.evaluate_rules(rules, batch.select("center_id", "meal_id", "last", "prev")).write.mode(
+    al.evaluate_rules(rules, states.select("center_id", "meal_id", "last", "prev")).write.mode(
         "overwrite").parquet(f"{root}/alerts/batch={batch_id}")
 
 
