@@ -196,6 +196,24 @@ def test_license_notices(spark, no_docs):
     assert licenses.scan_licenses(no_docs).count() == 0
 
 
+def test_license_texts_and_headers_are_found_inside_other_text(spark):
+    rng = random.Random(6)
+    header = ("This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {} "
+              "Public License as\n# published by the Free Software Foundation, either version 3 of the\n# License, or (at your "
+              "option) any later version.\n#\n# This program is distributed in the hope that it will be useful.")
+    full = [(name, text) for name, text in licenses.standard_notices() if len(text) > 600]
+    named = [("CC-BY-4.0", "All texts are licensed under CC BY 4.0. Ask us."), ("MIT", "Licensed under the MIT License."),
+             ("GPL-3.0", header.format("General")), ("AGPL-3.0", header.format("Affero General")), *full]
+    assert {"AGPL-3.0", "GPL-3.0", "MIT", "ISC", "BSD-2-Clause"} <= {name for name, _ in named}
+    rows = [(i, f"{prose(rng, 60)} {text} {prose(rng, 60)}") for i, (_, text) in enumerate(named)]
+    rows.append((len(rows), f"{named[0][1]} {prose(rng, 9)}\n{named[1][1]}"))
+    got = collections.defaultdict(set)
+    for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        got[r.doc_id].add(r.license)
+        assert rows[r.doc_id][1].encode()[r.start:].startswith(r.passage.encode())
+    assert dict(got) == {**{i: {name} for i, (name, _) in enumerate(named)}, len(named): {"CC-BY-4.0", "MIT"}}
+
+
 def test_url_rules_and_model(spark):
     urls = {"http://A.Example.org/es/1?x": ("a.example.org", "/es/1", "example.org/es/", "block"),
             "https://example.org/en/12": ("example.org", "/en/12", "example.org/en/1", "block"),
