@@ -17,7 +17,7 @@ from demand_engine.llm.jaccard_join import jaccard_groups
 from demand_engine.llm.mixture import fair_mix
 from demand_engine.llm.quality import corpus_model, score_quality
 from demand_engine.llm.suffix_dedup import remove_repeats
-from demand_engine.llm.texts import read_table, settle, word_count
+from demand_engine.llm.texts import read_table, word_count
 from demand_engine.session import scratch_dir
 
 QUALITY_THRESHOLD = 0.3
@@ -32,9 +32,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates; rows without an id stay."""
-    first = jaccard_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns).union(
+    """Keep the smallest id of each group of near duplicates; rows without an id stay.
+
+    Different texts under one id are separate documents.
+    """
+    keyed = docs.where("doc_id is not null").withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = jaccard_groups(keyed.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    first = (groups.distinct().join(keyed.select("_row", "doc_id").distinct(), "_row").groupBy("component_id")
+             .agg(F.min(F.struct("doc_id", "_row")).alias("_first")).select("_first._row"))
+    return keyed.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns).union(
         docs.where("doc_id is null"))
 
 
@@ -54,10 +60,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents of the weighted mix; ``copies`` says how often each one is to be used."""
-    sizes = settle(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
-    copies = fair_mix(sizes).where("copies > 0").select("doc_id", "copies").dropDuplicates(["doc_id"])
-    return docs.drop("copies").join(copies, "doc_id")
+    """The documents of the weighted mix; ``copies`` says how often each one is to be used.
+
+    Rows go through the mix whole, so missing and repeated ids do no harm.
+    """
+    docs = docs.drop("copies")
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "source", word_count(F.col("text")).alias("size"),
+                       F.struct(*docs.columns).alias("row"))
+    return fair_mix(rows).where("copies > 0").select("row.*", "copies")
 
 
 STAGES = [

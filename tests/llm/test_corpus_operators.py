@@ -238,6 +238,18 @@ def test_quality_on_held_out_texts(spark, docs, no_docs):
     assert quality.score_quality(no_docs, quality.fit_quality(no_docs.withColumn("label", F.lit(1)))).count() == 0
 
 
+def test_documents_with_equal_or_missing_ids_stay_apart(spark, tmp_path):
+    rng = random.Random(9)
+    a, b, c, d = (prose(rng, 50) for _ in range(4))
+    rows = [(1, a, "x"), (1, b, "x"), (1, b, "x"), (2, b + " more", "x"), (None, c, "x"), (None, d, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, str(tmp_path))
+    want = sorted([(1, a), (1, b), (None, c), (None, d)], key=str)
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == want
+    mixed = corpus_pipeline.mix_sources(spark, kept, str(tmp_path)).collect()
+    assert sorted(((r.doc_id, r.text) for r in mixed), key=str) == want and {r.copies for r in mixed} == {1}
+
+
 def test_pipeline_stages_keep_the_columns(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet").limit(300)
     docs = docs.union(docs.limit(5))
