@@ -49,8 +49,10 @@ def top_products(vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
     ``vectors`` has vec_id and vector (integers); ``queries`` marks the rows that
     ask. Returns query_id, rank (from 1), vec_id and score; ties go to the
     smaller vec_id. Null vectors take no part, shorter vectors count as padded
-    with zeros, and a row never meets rows of its own id. Fewer than k rows are
-    returned where there are fewer candidates.
+    with zeros, and a row never meets rows of its own id. Repeated rows count once.
+    An id with different vectors is one candidate and one query, each pair of ids
+    with the largest product of their vectors. Fewer than k rows are returned where
+    there are fewer candidates.
     """
     spark = vectors.sparkSession
     vectors = vectors.where("vector is not null").select("vec_id", "vector", queries.alias("asks"))
@@ -66,9 +68,11 @@ def top_products(vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
             cell = gap.argmin(1) if len(pivots) else np.zeros(len(b), int)
             yield b.assign(cell=cell, radius=np.linalg.norm(x - pivots[cell], axis=1))
 
-    cells = settle(vectors.mapInPandas(assigned, "vec_id long, vector array<long>, asks boolean, cell int, radius double"))
+    single = vectors.groupBy("vec_id", "vector").agg(F.max("asks").alias("asks"))
+    cells = settle(single.mapInPandas(assigned, "vec_id long, vector array<long>, asks boolean, cell int, radius double"))
     summary = cells.groupBy("cell").agg(F.count("*").alias("n"), F.max("radius").alias("radius"),
                                         F.sum(F.col("asks").cast("int")).alias("asking")).orderBy("cell").toPandas()
+    most = cells.groupBy("vec_id").count().agg(F.max("count")).first()[0] or 1  # vectors of one id
     centers, radius, sizes = pivots[summary.cell], summary.radius.to_numpy(), summary.n.to_numpy()
     blocks = max(1, -(-int(summary.asking.sum()) // BLOCK))
     # Neighbouring cells share query blocks; a cell with many queries is spread over several.
@@ -79,7 +83,7 @@ def top_products(vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
             q = _matrix(b.vector, width)
             middle, slack = q @ centers.T, np.linalg.norm(q, axis=1)[:, None] * radius * (1 + 1e-9) + 1e-3
             low = np.argsort(-(middle - slack), 1)
-            reach = np.cumsum(sizes[low], 1) > k  # one more than k: the query itself may be among them
+            reach = np.cumsum(sizes[low], 1) >= (k + 1) * most  # k + 1 ids: the query itself may be among them
             at = np.where(reach.any(1), reach.argmax(1), -1)
             proven = np.take_along_axis(middle - slack, np.take_along_axis(low, at[:, None], 1), 1)
             proven[~reach.any(1)] = -np.inf
@@ -100,11 +104,14 @@ def top_products(vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
 
     def solve(q: pd.DataFrame, x: pd.DataFrame) -> pd.DataFrame:
         x = x.sort_values("vec_id", ignore_index=True)
-        out, ids = [], x.vec_id.to_numpy()
+        first = np.flatnonzero(~x.vec_id.duplicated())
+        out, ids = [], x.vec_id.to_numpy()[first]
         matrix = _matrix(x.vector, width)
         for at in range(0, len(q) if len(x) else 0, 512):
             part = q.iloc[at:at + 512]
             scores = _products(_matrix(part.vector, width), matrix)
+            if len(first) < len(x):
+                scores = np.maximum.reduceat(scores, first, axis=1)
             for query, row in zip(part.vec_id, scores):
                 others = np.flatnonzero(ids != query)
                 row = row[others]
@@ -119,6 +126,7 @@ def top_products(vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
     data = data.toDF(*data.columns)  # columns of its own, apart from the questions'
     key = ("cell", "block", "part")
     found = questions.groupBy(*key).cogroup(data.groupBy(*key)).applyInPandas(solve, answer)
+    found = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -169,6 +169,21 @@ def test_top_products_match_brute_force(spark):
     assert knn.top_products(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_top_products_with_repeated_ids(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, rng.integers(-99, 99, 8).tolist()) for i in range(200)]
+    rows += rows[::25] * 7 + [(i, rng.integers(-99, 99, 8).tolist()) for i in (0, 3, 50, 50, 77)]
+    best = collections.defaultdict(dict)
+    for q, a in rows:
+        for i, b in rows if q % 50 == 0 else ():
+            if i != q:
+                best[q][i] = max(best[q].get(i, -10 ** 9), sum(x * y for x, y in zip(a, b)))
+    want = [(q, rank, i, -s) for q, found in best.items()
+            for rank, (s, i) in enumerate(sorted((-s, i) for i, s in found.items())[:5], 1)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    assert sorted(map(tuple, knn.top_products(table, F.col("vec_id") % 50 == 0).collect())) == sorted(want)
+
+
 def test_token_counts_are_those_of_the_best_segmentation(docs, texts, no_docs):
     pieces = {"▁": -3.0, "▁a": -2.0, "ab": -2.5, "b": -3.0, "a": -3.0, "▁ab": -4.0, "cd": -2.0, "c": -5.0}
 
