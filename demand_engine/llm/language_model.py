@@ -30,11 +30,11 @@ from demand_engine.llm.texts import fold, pack, read_table, settle, unpack
 START, END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 #: Counts up to this one are discounted.
 MOST_DISCOUNTED = 5
-#: Words with a probability of their own; rarer words share theirs equally, with unknown ones.
+#: Words whose counts every task holds; those of rarer words are sent to the partitions that meet them.
 MOST_WORDS = 500_000
 
 # Kinds of rows that a partition gets.
-_TEXTS, _RARE, _TRAINING, _HELD_OUT, _WORDS = range(5)
+_TEXTS, _RARE, _TRAINING, _HELD_OUT, _WORDS, _COUNTS = range(6)
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -49,6 +49,13 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.concatenate(c) for c in zip(*found))
 
 
+def contexts(h: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """The token before each one, START at the beginning of a text."""
+    context = np.r_[START, h[:-1]][:len(h)]
+    context[np.r_[True, row[1:] != row[:-1]][:len(h)]] = START
+    return context
+
+
 def discounts(times: np.ndarray) -> np.ndarray:
     """Factor on each count 0 .. MOST_DISCOUNTED + 1 by Good-Turing, from the number of items seen 1, 2, ... times.
 
@@ -153,15 +160,49 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     keys, counts = table.k.to_numpy(np.int64).view(np.uint64), table.c.to_numpy(np.int64)
     order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
-    shares = discounts(times)[np.minimum(counts, MOST_DISCOUNTED + 1)] * counts / max(total, 1)
-    free = max(1 - shares.sum(), 0.5 / (total + 1))
-    own = shares * (1 - free) / (shares.sum() or 1)
-    other = free / (distinct - len(keys) + 1)
+    factors, r = discounts(times), np.arange(1, MOST_DISCOUNTED + 1)
+    used = (total - (r * (1 - factors[r]) * times[:-1]).sum()) / max(total, 1)
+    free = max(1 - used, 0.5 / (total + 1))
+
+    def own_share(c: np.ndarray) -> np.ndarray:
+        """A word's own probability by its training count; all unknown words together have what is free."""
+        share = factors[np.minimum(c, MOST_DISCOUNTED + 1)] * c / max(total, 1)
+        return np.where(c > 0, share * (1 - free) / (used or 1), free)
+
     # Pairs carry 32 bits of a word's hash; its partition and context are known besides.
     short = (keys >> np.uint64(32)).astype(np.uint32)
-    model = spark.sparkContext.broadcast((keys, counts, short, own))
+    model = spark.sparkContext.broadcast((keys, counts, short, own_share(counts)))
     base = lambda c: np.log10((c + 0.5) / (total + 0.5 * (distinct + 1)))
 
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rarer words by their partition, with the partitions of the contexts that they follow."""
+        keys = model.value[0]
+        for b in texts.slices(batches):
+            h, row = tokens(b["text"])
+            rare = np.flatnonzero(keys[np.minimum(np.searchsorted(keys, h), len(keys) - 1)] != h) if len(keys) else np.arange(len(h))
+            word, to = h[rare], _place(contexts(h, row)[rare], buckets)
+            order = np.lexsort((to, word))
+            word, to = word[order], to[order]
+            new = np.r_[True, (word[1:] != word[:-1]) | (to[1:] != to[:-1])][:len(word)]
+            word, to = word[new], to[new]
+            rows = [(i, pack(word[at]), pack(to[at])) for i, at in _by_bucket(_place(word, buckets), buckets)]
+            yield pa.record_batch([pa.array([r[i] for r in rows], pa.binary() if i else pa.int32()) for i in range(3)],
+                                  ["bucket", "word", "to"])
+
+    def answered(questions: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        if len(questions) and len(known):
+            keys, counts = unpack(known["keys"][0], np.uint64), unpack(zlib.decompress(known["counts"][0]), np.int64)
+            word = np.concatenate([unpack(x, np.uint64) for x in questions["word"]])
+            to = np.concatenate([unpack(x, np.int32) for x in questions["to"]])
+            at = np.minimum(np.searchsorted(keys, word), len(keys) - 1)
+            real = keys[at] == word
+            pairs = np.unique(np.stack([to[real], at[real]], 1), axis=0)
+            for i, rows in _by_bucket(pairs[:, 0], buckets):
+                at = pairs[rows, 1]
+                out.append((i, _COUNTS, 0, 0, pack((keys[at] >> np.uint64(32)).astype(np.uint32)), pack(counts[at]), b"", b""))
+        return pd.DataFrame(out, columns=["bucket", "kind", "block", "n", "a", "b", "c", "d"])
+
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts, _, _ = model.value
         for number, b in enumerate(texts.slices(batches)):
@@ -177,8 +218,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
             for i, at in _by_bucket(_place(rare, buckets), buckets):
                 at = at[np.argsort(rare[at])]
                 rows.append((i, _RARE, block, n, pack(rare[at]), pack(rare_row[at]), b"", b""))
-            context = np.r_[START, h[:-1]][:len(h)]
-            context[np.r_[True, row[1:] != row[:-1]][:len(h)]] = START
+            context = contexts(h, row)
             # A context's partition needs all its pairs, those to learn from and those to judge.
             for kind, chosen in ((_TRAINING, np.flatnonzero(~out[row])), (_HELD_OUT, np.flatnonzero(out[row]))):
                 for i, at in _by_bucket(_place(context[chosen], buckets), buckets):
@@ -214,7 +254,14 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
             words = np.concatenate(words)
             _, _, short, own = model.value
             at = np.minimum(np.searchsorted(short, words), max(len(short) - 1, 0))
-            p = np.where(short[at] == words, own[at], other) if len(short) else np.full(len(words), other)
+            p = np.where(short[at] == words, own[at], free) if len(short) else np.full(len(words), free)
+            if _COUNTS in kinds:
+                rarer = np.concatenate([unpack(x, np.uint32) for x in kinds[_COUNTS].a])
+                order = np.argsort(rarer)
+                rarer, share = rarer[order], own_share(np.concatenate([unpack(x, np.int64) for x in kinds[_COUNTS].b])[order])
+                rest = np.flatnonzero(p == free)
+                at = np.minimum(np.searchsorted(rarer, words[rest]), len(rarer) - 1)
+                p[rest] = np.where(rarer[at] == words[rest], share[at], free)
             scores = pair_scores(context, words, training, p)
             for r, part in zip(pairs, np.split(scores, ends[:-1])):
                 out.append((r.block, None, None, None, None,
@@ -230,8 +277,12 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     known = vocabulary.select("bucket", F.lit(_WORDS).alias("kind"), F.lit(0).cast("long").alias("block"),
                               F.lit(0).alias("n"), "keys", "counts", F.lit(b"").alias("c"), F.lit(b"").alias("d"))
-    parts = (docs.mapInArrow(sent, "bucket int, kind int, block long, n int, a binary, b binary, c binary, d binary")
-             .union(known).groupBy("bucket")
+    rows = "bucket int, kind int, block long, n int, a binary, b binary, c binary, d binary"
+    if least > 1:
+        questions = docs.select("text").mapInArrow(asked, "bucket int, word binary, to binary")
+        known = known.union(questions.groupBy("bucket").cogroup(vocabulary.select("bucket", "keys", "counts").groupBy("bucket"))
+                            .applyInPandas(answered, rows))
+    parts = (docs.mapInArrow(sent, rows).union(known).groupBy("bucket")
              .applyInPandas(judged, "block long, doc_id binary, n_tokens binary, n_known binary, base binary, score binary"))
     return parts.groupBy("block").applyInPandas(
         added, "doc_id long, n_tokens long, n_known long, base_score double, score double").withColumn(

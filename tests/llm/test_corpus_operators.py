@@ -109,6 +109,16 @@ def test_language_model(docs, texts, no_docs):
     assert language_model.score_texts(no_docs, held_out).count() == 0
 
 
+def test_scores_do_not_depend_on_how_many_words_a_task_holds(docs, monkeypatch):
+    held_out = F.col("doc_id") % 4 == 1
+    score = lambda: {r.doc_id: (r.n_known, r.base_score, r.score) for r in language_model.score_texts(docs, held_out).collect()}
+    want = score()
+    for most in (40, 0):
+        monkeypatch.setattr(language_model, "MOST_WORDS", most)
+        got = score()
+        assert got.keys() == want.keys() and all(got[i] == pytest.approx(want[i], rel=1e-5) for i in want)
+
+
 def test_backoff_probabilities_sum_to_one():
     rng = np.random.default_rng(2)
     own = np.array([.4, .3, .1, .1, .05, .05])  # the last word is never seen
