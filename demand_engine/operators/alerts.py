@@ -104,14 +104,35 @@ def notification_id(rule_id: str | Column = "rule_id", run_id: str | Column = "r
     return key_id("notification", rule_id, run_id)
 
 
-def new_outbox_rows(alerts: DataFrame, outbox: DataFrame) -> DataFrame:
-    """One outbox row per fired (rule, run) not already in ``outbox``, by deterministic id."""
-    rows = (alerts
+def outbox_rows(alerts: DataFrame) -> DataFrame:
+    """One unsent outbox row per fired (rule, run), with a deterministic id."""
+    return (alerts
             .withColumn("notification_id", notification_id())
             .withColumn("message", alert_message(alerts))
             .withColumn("is_sent", F.lit(False))
             .withColumn("sent_at", F.lit(None).cast("timestamp")))
-    return rows.join(outbox.select("notification_id"), "notification_id", "left_anti")
+
+
+def new_outbox_rows(alerts: DataFrame, outbox: DataFrame) -> DataFrame:
+    """The outbox rows of ``alerts`` whose id is not in ``outbox``."""
+    return outbox_rows(alerts).join(outbox.select("notification_id"), "notification_id", "left_anti")
+
+
+def next_outbox(outbox: DataFrame, receipts: DataFrame, alerts: DataFrame) -> DataFrame:
+    """The outbox after one round: receipts marked, then a row added per fired (rule, run) it does not name.
+
+    ``newly_sent`` and ``added`` tell what the round did to each row. Rows that
+    name no run hold back no alert. A second round with the same receipts and
+    alerts adds and marks nothing.
+    """
+    if "run_id" not in outbox.columns:
+        outbox = outbox.withColumn("run_id", F.lit(None).cast("bigint"))
+    kept = ["notification_id", "user_id", "rule_id", "run_id", "message", "is_sent", "created_at", "sent_at"]
+    named = outbox.where("run_id is not null").select("rule_id", "run_id")
+    new = (outbox_rows(alerts).join(named, ["rule_id", "run_id"], "left_anti")
+           .withColumn("created_at", F.current_timestamp()).select(*kept))
+    return mark_sent(outbox.select(*kept), receipts).withColumn("added", F.lit(False)).unionByName(
+        new.withColumn("newly_sent", F.lit(False)).withColumn("added", F.lit(True)))
 
 
 # -------------------------------------------------------------------- outbox

@@ -1,12 +1,18 @@
 """Forecast snapshot files as a stream: evaluate each new run and fill the outbox.
 
 Every micro-batch archives its rows under ``<root>/snapshots/run_id=<run>/batch=<id>``,
-re-reads the current rules and owners, evaluates the runs the batch touched
-on all of their rows seen so far (reading only those runs' folders), and
-writes the outbox rows not yet present
-under ``<root>/outbox/batch=<id>``. Writes are keyed by batch id and
-overwritten on replay, and outbox ids are hashes of (rule, run), so a restart
-from the checkpoint or a re-delivered file never enqueues a pair twice.
+re-reads the current rules and owners, and evaluates the runs the batch touched
+on all of their rows seen so far (reading only those runs' folders).
+
+A run may arrive in pieces, so its alerts can change. The outbox is a table of
+versions keyed by (rule, run): a batch writes the rows that are new or have other
+values under ``<root>/outbox/batch=<id>``, and a withdrawal mark for each pair that
+no longer fires. Readers take the newest version of each pair. Messages that have
+been sent are left as they are. The result is the same however a run is cut into
+files and in whatever order they come.
+
+Writes are keyed by batch id and overwritten on replay, and outbox ids are hashes
+of (rule, run), so a restart from the checkpoint or a re-delivered file changes nothing.
 """
 
 from __future__ import annotations
@@ -20,6 +26,8 @@ from ..sources.tables import SCHEMAS, read_table
 
 OUTBOX_COLUMNS = ["notification_id", "rule_id", "run_id", "user_id", "name", "email", "message",
                   "is_sent", "sent_at"]
+OUTBOX_TYPE = ("notification_id bigint, rule_id bigint, run_id bigint, user_id bigint, name string, email string, "
+               "message string, is_sent boolean, sent_at timestamp")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -28,9 +36,31 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def read_outbox(spark: SparkSession, root: str) -> DataFrame | None:
+def read_outbox(spark: SparkSession, root: str, before: int | None = None, runs: DataFrame | None = None) -> DataFrame:
+    """The newest version of each outbox row that has not been withdrawn.
+
+    Optionally as of the batches ``before`` one, and of some ``runs`` (run_id) only."""
     path = f"{root}/outbox"
-    return spark.read.parquet(path) if _exists(spark, path) else None
+    if not _exists(spark, path):
+        return spark.createDataFrame([], OUTBOX_TYPE)
+    versions = spark.read.schema(f"{OUTBOX_TYPE}, withdrawn boolean, batch bigint").parquet(path)
+    if before is not None:
+        versions = versions.where(F.col("batch") < before)
+    if runs is not None:
+        versions = versions.join(runs, "run_id", "left_semi")
+    newest = versions.groupBy("notification_id").agg(
+        F.max_by(F.struct(*[c for c in versions.columns if c != "batch"]), "batch").alias("_"))
+    return newest.select("_.*").where("not withdrawn").drop("withdrawn")
+
+
+def changed_rows(now: DataFrame, held: DataFrame) -> DataFrame:
+    """The versions to write so that an outbox that holds ``held`` comes to hold ``now``."""
+    values = ["user_id", "name", "email", "message"]
+    row = lambda df, name: df.select("notification_id", F.struct(*OUTBOX_COLUMNS).alias(name))
+    both = row(now, "now").join(row(held, "held"), "notification_id", "full")
+    same = F.struct(*[f"now.{c}" for c in values]).eqNullSafe(F.struct(*[f"held.{c}" for c in values]))
+    return both.where(F.col("now").isNull() | F.col("held").isNull() | ~same).select(
+        F.coalesce("now", "held").alias("_"), F.col("now").isNull().alias("withdrawn")).select("_.*", "withdrawn")
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, tables_dir: str) -> None:
@@ -46,13 +76,14 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: st
     rules = al.active_rules_with_owner(read_table(spark, tables_dir, "alert_rules"),
                                        read_table(spark, tables_dir, "subscribers"))
     fired = al.evaluate_rules(rules, al.run_series_values(runs))
-    existing = read_table(spark, tables_dir, "notifications").select("notification_id")
-    earlier = read_outbox(spark, root)
-    if earlier is not None:
-        existing = existing.unionByName(
-            earlier.where(F.col("batch") != batch_id).select("notification_id"))
-    new = al.new_outbox_rows(fired, existing).select(*OUTBOX_COLUMNS)
-    new.write.mode("overwrite").parquet(f"{root}/outbox/batch={batch_id}")
+    held = read_outbox(spark, root, batch_id, touched)
+    # Sent messages stay as they are, and so do stored ones that another job has made.
+    ours = held.select("notification_id", F.lit(True).alias("ours"))
+    fixed = (read_table(spark, tables_dir, "notifications").join(ours, "notification_id", "left")
+             .where("is_sent or ours is null").select("notification_id"))
+    held = held.join(fixed, "notification_id", "left_anti")
+    (changed_rows(al.new_outbox_rows(fired, fixed), held)
+     .write.partitionBy("run_id").mode("overwrite").parquet(f"{root}/outbox/batch={batch_id}"))
 
 
 def start(spark: SparkSession, source_dir: str, root: str, checkpoint: str, tables_dir: str,
@@ -73,10 +104,5 @@ def start(spark: SparkSession, source_dir: str, root: str, checkpoint: str, tabl
 
 
 def outbox(spark: SparkSession, root: str) -> DataFrame:
-    """Every outbox row the stream has enqueued."""
-    out = read_outbox(spark, root)
-    if out is None:
-        return spark.createDataFrame([], "notification_id bigint, rule_id bigint, run_id bigint, "
-                                         "user_id bigint, name string, email string, message string, "
-                                         "is_sent boolean, sent_at timestamp")
-    return out.drop("batch")
+    """Every outbox row that stands after all batches so far."""
+    return read_outbox(spark, root)
