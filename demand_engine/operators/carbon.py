@@ -1,7 +1,8 @@
 """Carbon footprint of an inventory plan, in two variants, plus advice and benchmarks.
 
-Emission factors are in kg CO2e. Transport mode and packaging type may be
-given as literals; unknown names act as Truck and Plastic.
+Emission factors are in kg CO2e. Transport mode, packaging, distance and renewable
+share are given once for all groups (``CarbonParams``) or per group as columns
+(``CarbonColumns``); unknown names act as Truck and Plastic.
 """
 
 from __future__ import annotations
@@ -54,18 +55,37 @@ class CarbonParams:
                 + PACKAGING_POINTS.get(self.packaging, PACKAGING_POINTS["Plastic"]))
 
 
+def _looked_up(values: dict[str, float], name: Column, default: str) -> Column:
+    known = F.create_map(*[F.lit(x) for pair in values.items() for x in pair])
+    return F.coalesce(F.try_element_at(known, name), F.lit(values[default]))
+
+
+class CarbonColumns:
+    """``CarbonParams`` for each row, from its columns distance_km, transport, renewable and packaging."""
+
+    distance_km = property(lambda self: F.col("distance_km"))
+    renewable = property(lambda self: F.col("renewable"))
+    transport_factor = property(lambda self: _looked_up(TRANSPORT_FACTORS, F.col("transport"), "Truck"))
+    packaging_factor = property(lambda self: _looked_up(PACKAGING_FACTORS, F.col("packaging"), "Plastic"))
+    storage_factor = property(lambda self: (1 - self.renewable) * STORAGE_GRID + self.renewable * STORAGE_RENEWABLE)
+    points = property(lambda self: _looked_up(TRANSPORT_POINTS, F.col("transport"), "Truck")
+                      + _looked_up(PACKAGING_POINTS, F.col("packaging"), "Plastic"))
+
+
 def _positive_ratio(num: Column, den: Column) -> Column:
     return F.when(den > 0, num / den).otherwise(F.lit(0.0))
 
 
-def _score(intensity: Column, waste_rate: Column, cp: CarbonParams) -> Column:
+def _score(intensity: Column, waste_rate: Column, cp: CarbonParams | CarbonColumns) -> Column:
     return (F.greatest(F.lit(0.0), F.lit(30.0) * (F.lit(1.0) - intensity / 1.5))
             + F.greatest(F.lit(0.0), F.lit(25.0) * (F.lit(1.0) - waste_rate / 0.3))
-            + F.lit(20.0 * cp.renewable) + F.lit(float(cp.points)))
+            + F.lit(20.0 * cp.renewable) + F.lit(1.0 * cp.points))
 
 
-def detailed_report(costs: DataFrame, by: list[str], cp: CarbonParams = CarbonParams()) -> DataFrame:
-    """Footprint in tonnes of the detailed plan, from its costs per group."""
+def detailed_report(costs: DataFrame, by: list[str], cp: CarbonParams | CarbonColumns = CarbonParams()) -> DataFrame:
+    """Footprint in tonnes of the detailed plan, from its costs per group.
+
+    With ``CarbonColumns`` the columns that it reads belong to ``by``."""
     units = F.coalesce(F.col("total_units"), F.lit(0)).cast("double")
     transport = units * cp.distance_km * cp.transport_factor / 1000
     storage = F.col("total_level") * cp.storage_factor / 1000
@@ -91,6 +111,32 @@ def detailed_report(costs: DataFrame, by: list[str], cp: CarbonParams = CarbonPa
         round_half_even_exact(_score(F.col("intensity"), F.col("waste_rate"), cp), 1).alias("score"))
 
 
+def option_reports(costs: DataFrame, key: str, setup: DataFrame | None = None) -> DataFrame:
+    """Footprint and score of each group under every transport mode and packaging, with what the pair saves.
+
+    ``costs`` has one row per ``key``. ``setup`` may give each group its present distance_km,
+    transport, renewable and packaging; what is missing or unknown is as in ``CarbonParams``.
+    """
+    usual = CarbonParams()
+    if setup is None:
+        setup = costs.select(key).limit(0).selectExpr(key, "null distance_km", "null transport", "null renewable", "null packaging")
+    now = setup.select(key, *[F.col(c).alias(f"_{c}") for c in ("distance_km", "transport", "renewable", "packaging")])
+    named = lambda c, known, default: F.when(F.col(c).isin(*known), F.col(c)).otherwise(F.lit(default))
+    pairs = F.array(*[F.struct(F.lit(t).alias("transport"), F.lit(p).alias("packaging"))
+                      for t in TRANSPORT_FACTORS for p in PACKAGING_FACTORS])
+    options = costs.join(now, key, "left").withColumns({
+        "distance_km": F.coalesce(F.col("_distance_km").cast("double"), F.lit(usual.distance_km)),
+        "renewable": F.coalesce(F.col("_renewable").cast("double"), F.lit(usual.renewable)),
+        "present": F.struct(named("_transport", TRANSPORT_FACTORS, usual.transport).alias("transport"),
+                            named("_packaging", PACKAGING_FACTORS, usual.packaging).alias("packaging")),
+        "_pair": F.explode(pairs)}).select("*", "_pair.*")
+    by = [key, "transport", "packaging", "distance_km", "renewable", "present"]
+    report = detailed_report(options, by, CarbonColumns())
+    is_present = F.struct("transport", "packaging") == F.col("present")
+    present_total = F.max(F.when(is_present, F.col("total_t"))).over(Window.partitionBy(key))
+    return report.withColumn("saved_t", present_total - F.col("total_t"))
+
+
 def simple_report(plan: DataFrame, by: list[str], cp: CarbonParams = CarbonParams(),
                   f: str = "forecast") -> DataFrame:
     """Footprint in tonnes of the simple plan; storage assumes 3.5 days on hand."""

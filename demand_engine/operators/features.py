@@ -159,14 +159,10 @@ def seeded_split(keys: list[str], seed: int = 42, test_share: float = 0.2) -> Co
 def standardize(df: DataFrame, cols: list[str], fit_rows: Column, suffix: str = "_z") -> DataFrame:
     """Z-scores with means and population deviations fitted on ``fit_rows`` only.
 
-    The statistics are scalar subqueries over the fitted rows, evaluated once
-    and inlined into the projection; a zero deviation scales by 1.
+    All statistics come from one aggregation of the fitted rows, a scalar
+    subquery that is inlined into the projection; a zero deviation scales by 1.
     """
-    fit = df.where(fit_rows)
-    out = {}
-    for c in cols:
-        mean = fit.select(F.avg(c)).scalar()
-        std = fit.select(F.stddev_pop(c)).scalar()
-        scale = F.when(std == 0, F.lit(1.0)).otherwise(std)
-        out[c + suffix] = (F.col(c) - mean) / scale
-    return df.withColumns(out)
+    stats = df.where(fit_rows).select(F.struct(*[
+        F.struct(F.avg(c).alias("mean"), F.stddev_pop(c).alias("std")).alias(c) for c in cols])).scalar()
+    scale = lambda c: F.when(stats[c]["std"] == 0, F.lit(1.0)).otherwise(stats[c]["std"])
+    return df.withColumns({c + suffix: (F.col(c) - stats[c]["mean"]) / scale(c) for c in cols})

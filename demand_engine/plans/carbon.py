@@ -27,6 +27,16 @@ def carbon_report_detailed(spark: SparkSession, data_dir: str,
     return shape(_detailed(spark, data_dir, params, cp), REPORT_COLUMNS)
 
 
+def carbon_options(spark: SparkSession, data_dir: str, setup: DataFrame | None = None,
+                   params: inv.PlanParams = inv.PlanParams()) -> DataFrame:
+    """Each center's footprint under every transport mode and packaging, and the tonnes saved against its present ones.
+
+    ``setup`` may hold one row per center with its present distance_km, transport, renewable and packaging."""
+    costs = inv.detailed_costs(daily_stock_frame(spark, data_dir, params), BY_CENTER, params)
+    return shape(co.option_reports(costs, "center_id", setup),
+                 "center_id bigint, transport string, packaging string, total_t double, saved_t double, score double")
+
+
 def carbon_report_simple(spark: SparkSession, data_dir: str,
                          params: inv.PlanParams = inv.PlanParams(),
                          cp: co.CarbonParams = co.CarbonParams()) -> DataFrame:

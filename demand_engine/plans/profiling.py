@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators import profiling as pr
 from ..operators.history import nan_to_null_all
+from ..operators.ranking import global_positions
 from .common import history, shape, tables
 
 CORRELATION_COLUMNS = ["checkout_price", "base_price", "emailer_for_promotion", "homepage_featured",
@@ -104,6 +105,21 @@ def approx_series_counts(spark: SparkSession, data_dir: str, rsd: float = 0.01)
                                              "approx_weeks bigint")
 
 
+def selection_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every center and every meal with landed orders, numbered by id, with its name and how many of the others it has."""
+    t = tables(spark, data_dir)
+    pairs = t.weekly_orders.where("center_id is not null and meal_id is not null").select("center_id", "meal_id").distinct()
+
+    def listed(kind: str, names: DataFrame) -> DataFrame:
+        name = F.regexp_replace(f"{kind}_name", r"^\s+|\s+$", "")
+        found = pairs.groupBy(F.col(f"{kind}_id").alias("id")).agg(F.count("*").alias("partners"))
+        names = names.select(F.col(f"{kind}_id").alias("id"), F.when(name != "", name).alias("name"))
+        return global_positions(found, [F.col("id").asc()], "position").join(names, "id", "left").withColumn("kind", F.lit(kind))
+
+    return shape(listed("center", t.centers).unionByName(listed("meal", t.meals)),
+                 "kind string, position int, id bigint, name string, partners bigint")
+
+
 def meal_popularity(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
     """Meals ranked by mean weekly orders scaled by a yearly trend factor."""
     trend = 1.0 + 0.15 * math.sin(math.pi * (year - 2020) / 15)
