@@ -53,10 +53,10 @@ def test_new_orders_in_the_same_folder_make_a_new_model_key(spark, sf001, tmp_pa
     path = str(tmp_path / "weekly_orders.parquet")
     orders = spark.read.parquet(f"{sf001}/weekly_orders.parquet")
     orders.write.parquet(path)
-    first = forecasting._dataset(spark, str(tmp_path))
-    assert forecasting._dataset(spark, str(tmp_path)) == first
+    first = forecasting.dataset_id(spark, str(tmp_path))
+    assert forecasting.dataset_id(spark, str(tmp_path)) == first
     orders.limit(1).write.mode("append").parquet(path)
-    assert forecasting._dataset(spark, str(tmp_path)) != first
+    assert forecasting.dataset_id(spark, str(tmp_path)) != first
 
 
 def test_store_sync_reports_what_it_appends_and_repeats_nothing(spark, sf001, tmp_path):
