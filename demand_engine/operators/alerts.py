@@ -72,21 +72,51 @@ def evaluate_rules(rules: DataFrame, values: DataFrame) -> DataFrame:
     needs ``prev`` and fires when the absolute percent change exceeds it (a
     zero ``prev`` gives a rate of 0).
     """
-    j = rules.join(values, K, "inner")
-    t = F.col("threshold_type")
-    rate = F.when(F.col("prev") == 0, F.lit(0.0)).otherwise(
-        (F.col("last") - F.col("prev")) / F.col("prev") * 100)
-    fired = (F.when(t == "above", F.col("last") > F.col("threshold_value"))
-             .when(t == "below", F.col("last") < F.col("threshold_value"))
-             .when(t == "change_rate", F.col("prev").isNotNull()
-                   & (F.abs(rate) > F.col("threshold_value")))
-             .otherwise(F.lit(False)))
-    is_rate = t == "change_rate"
-    return (j.where(F.col("last").isNotNull() & fired)
+    rate, is_rate = change_rate("last", "prev"), F.col("threshold_type") == "change_rate"
+    return (rules.join(values, K, "inner").where(rule_fires("last", "prev"))
             .withColumn("rate", F.when(is_rate, rate))
             .withColumn("direction", F.when(is_rate, F.when(rate > 0, "increase").otherwise("decrease"))))
 
 
+def change_rate(last: str, prev: str) -> Column:
+    """Percent change from ``prev`` to ``last``; 0 when ``prev`` is zero."""
+    return F.when(F.col(prev) == 0, F.lit(0.0)).otherwise((F.col(last) - F.col(prev)) / F.col(prev) * 100)
+
+
+def rule_fires(last: str, prev: str) -> Column:
+    """Whether a rule fires on these two values; false where one that it needs is missing."""
+    kind, limit = F.col("threshold_type"), F.col("threshold_value")
+    rate = F.when(F.col(last).isNotNull() & F.col(prev).isNotNull(), F.abs(change_rate(last, prev)))
+    return F.coalesce(F.when(kind == "above", F.col(last) > limit).when(kind == "below", F.col(last) < limit)
+                      .when(kind == "change_rate", rate > limit), F.lit(False))
+
+
+def review_rules(rules: DataFrame, snapshots: DataFrame, orders: DataFrame) -> DataFrame:
+    """What each rule did on every forecast run, beside what the ``orders`` of the same weeks call for.
+
+    One row per rule and run with a usable forecast of the rule's series. ``due`` and
+    ``outcome`` stay null while an order value that the rule needs is unknown.
+    """
+    usable = snapshots.where(F.col("predicted_orders").isNotNull() & ~F.isnan("predicted_orders"))
+    watched = usable.join(rules.select(*K).distinct(), K, "left_semi")
+    newest = lambda w: F.max(F.struct("week", "predicted_orders")).over(w)
+    before = Window.partitionBy("run_id", *K).orderBy("week").rangeBetween(Window.unboundedPreceding, -1)
+    values = (watched.withColumn("_prev", newest(before)).groupBy("run_id", *K)
+              .agg(F.max(F.struct("week", "predicted_orders", "_prev")).alias("_last"))
+              .select("run_id", *K, F.col("_last.week").alias("week"), F.col("_last.predicted_orders").alias("last"),
+                      F.col("_last._prev.week").alias("_prev_week"), F.col("_last._prev.predicted_orders").alias("prev")))
+    known = lambda week, name: orders.select(*K, F.col("week").alias(week), F.col("num_orders").alias(name))
+    rows = (values.join(known("week", "actual_last"), [*K, "week"], "left")
+            .join(known("_prev_week", "actual_prev"), [*K, "_prev_week"], "left").join(rules, K, "inner"))
+    enough = F.col("actual_last").isNotNull() & (
+        (F.col("threshold_type") != "change_rate") | F.col("actual_prev").isNotNull())
+    due, fired = F.col("due"), F.col("fired")
+    return (rows.withColumns({"fired": rule_fires("last", "prev"),
+                              "due": F.when(enough, rule_fires("actual_last", "actual_prev"))})
+            .withColumn("outcome", F.when(fired & due, "hit").when(fired & ~due, "false_alarm")
+                        .when(~fired & due, "missed").when(~fired & ~due, "quiet")))
+
+
 def alert_message(alerts: DataFrame) -> Column:
     series = F.concat(F.lit("center "), F.col("center_id").cast("string"), F.lit(", meal "),
                       F.col("meal_id").cast("string"))

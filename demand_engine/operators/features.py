@@ -150,6 +150,41 @@ def latest_sequence(history: DataFrame, length: int = 4, max_week: int = 145,
                       F.transform("_rows", lambda r: r["_vec"]).alias("features"))
 
 
+def sequence_scale(history: DataFrame, length: int = 4, fit_until: int = 116,
+                   features: list[str] | None = None) -> DataFrame:
+    """Mean and deviation of each feature over all vectors of the training samples up to ``fit_until``.
+
+    A history row counts once for every sample that holds it. That number comes from
+    one window, so the samples themselves are never built or exploded. One row per
+    feature: (position, feature, mean, deviation); a constant feature has deviation 1.
+    Without samples there are no rows.
+    """
+    feats, w = features or SEQUENCE_FEATURES, series_window()
+    sample = (F.col("num_orders").isNotNull() & F.col("week").between(1, fit_until)
+              & (F.count(F.lit(1)).over(w.rowsBetween(-length, -1)) == length))
+    held = (history.withColumn("_sample", sample.cast("int"))
+            .withColumn("_times", F.sum("_sample").over(w.rowsBetween(1, length))).where("_times > 0")
+            .select("_times", feature_vector(feats).alias("_vec")))
+    # Sums of squares are taken around the mean: large orders would drown small deviations otherwise.
+    mean = lambda x: F.when(F.min(x) == F.max(x), F.min(x)).otherwise(F.sum(F.col("_times") * x) / F.sum("_times"))
+    means = held.select(F.array(*[mean(F.get("_vec", F.lit(i))) for i in range(len(feats))])).scalar()
+    gaps = held.withColumn("_means", means).withColumn("_gap", F.zip_with("_vec", "_means", lambda x, m: x - m))
+    spread = [F.sqrt(F.sum(F.col("_times") * F.pow(F.get("_gap", F.lit(i)), F.lit(2))) / F.sum("_times"))
+              for i in range(len(feats))]
+    return (gaps.groupBy("_means").agg(F.array(*spread).alias("_spread"))
+            .select(F.posexplode(F.arrays_zip(F.array(*map(F.lit, feats)).alias("feature"), "_means", "_spread")))
+            .select(F.col("pos").alias("position"), F.col("col.feature").alias("feature"), F.col("col._means").alias("mean"),
+                    F.when(F.col("col._spread") == 0, 1.0).otherwise(F.col("col._spread")).alias("deviation")))
+
+
+def scale_sequences(samples: DataFrame, scale: DataFrame) -> DataFrame:
+    """Samples with every vector of ``features`` on the given scale; none if the scale has no rows."""
+    rows = scale.select(F.array_sort(F.collect_list(F.struct("position", "mean", "deviation")))).scalar()
+    scaled = F.transform("features", lambda v: F.zip_with(v, F.col("_scale"), lambda x, s: (x - s["mean"]) / s["deviation"]))
+    return (samples.withColumn("_scale", rows).where(F.size("_scale") > 0)
+            .withColumn("features", scaled).drop("_scale"))
+
+
 def seeded_split(keys: list[str], seed: int = 42, test_share: float = 0.2) -> Column:
     """'test' with probability ``test_share`` from a hash of the seed and the key alone."""
     bucket = F.pmod(key_id(f"split-{seed}", *keys), F.lit(1_000_000))

@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from ..operators import features as ft
 from ..operators.history import nan_to_null_all
 from ..operators.ranking import exact_quantiles
+from ..sources import snapshots
 from .common import history, shape, tables
 
 K = ["center_id", "meal_id"]
 IMPUTE_COLUMNS = ["checkout_price", "base_price", "num_orders", "avg_temperature", "precipitation"]
 
 
-def rolling_demand_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lags 1, 2, 4 and trailing 4- and 8-row means and deviations of orders per series-week."""
-    h = history(spark, data_dir)
+def rolling_demand_stats(spark: SparkSession, data_dir: str, stored: DataFrame | None = None) -> DataFrame:
+    """Lags 1, 2, 4 and trailing 4- and 8-row means and deviations of orders per series-week.
+
+    On ``stored`` history (see ``sources.series_table``) nothing is shuffled."""
+    h = history(spark, data_dir) if stored is None else stored
     out = ft.lags(h, "num_orders", [1, 2, 4], "lag_{k}_demand")
     out = ft.week_quarter(ft.rolling_stats(out, "num_orders", [4, 8]))
     return shape(out, "center_id bigint, meal_id bigint, week int, lag_1_demand double, "
@@ -154,6 +157,34 @@ def latest_sequence(spark: SparkSession, data_dir: str, length: int = 4) -> Data
                       "features array<array<double>>")
 
 
+def scaled_sequences(spark: SparkSession, data_dir: str, length: int = 12, fit_until: int = 116,
+                     scale_root: str | None = None) -> DataFrame:
+    """All input of the sequence model, on one scale fitted on the training windows.
+
+    Kinds: ``train``, ``validation`` (targets after ``fit_until``) and ``score`` (each series'
+    last rows, no label). With ``scale_root`` the scale is saved for ``scaled_latest_sequence``."""
+    h = history(spark, data_dir)
+    scale = ft.sequence_scale(h, length, fit_until)
+    if scale_root:
+        scale = spark.read.parquet(snapshots.write_snapshot(scale, scale_root))
+    kind = F.when(F.col("target_week") <= fit_until, "train").otherwise("validation")
+    latest = ft.latest_sequence(h, length).select(
+        "center_id", "meal_id", F.lit(146).alias("target_week"), "features", F.lit(None).cast("double").alias("label"),
+        F.lit("score").alias("kind"))
+    samples = ft.training_sequences(h, length).withColumn("kind", kind).unionByName(latest)
+    return shape(ft.scale_sequences(samples, scale), "center_id bigint, meal_id bigint, kind string, target_week int, "
+                                                     "features array<array<double>>, label double")
+
+
+def scaled_latest_sequence(spark: SparkSession, data_dir: str, scale_root: str, length: int = 12) -> DataFrame:
+    """The last rows of every series on the scale saved with the model's training input."""
+    scale = snapshots.read_latest(spark, scale_root)
+    if scale is None:
+        raise ValueError(f"no saved scale under {scale_root}")
+    return shape(ft.scale_sequences(ft.latest_sequence(history(spark, data_dir), length), scale),
+                 "center_id bigint, meal_id bigint, weeks array<int>, features array<array<double>>")
+
+
 def random_sequence_split(spark: SparkSession, data_dir: str, seed: int = 42,
                           test_share: float = 0.2) -> DataFrame:
     """Seeded 80/20 train/test membership of every training sequence, by key alone."""

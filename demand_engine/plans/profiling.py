@@ -158,3 +158,21 @@ def series_price_demand_view(spark: SparkSession, data_dir: str, center_id: int
         out = out.where(F.col("meal_id") == meal_id)
     return shape(out, "center_id bigint, meal_id bigint, week int, checkout_price double, "
                       "num_orders double")
+
+
+def promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders of each meal under each promotion against the usual orders of the same series.
+
+    Usual is a series' mean without promotion; series never seen without one are left out."""
+    name = F.lower(F.regexp_replace("promotion_type", r"^\s+|\s+$", ""))
+    rows = (history(spark, data_dir).where(F.col("num_orders").isNotNull() & F.col("week").between(1, 145))
+            .select("center_id", "meal_id", "num_orders", F.when(name != "", name).alias("promotion")))
+    # Sums per series and promotion are small; the usual mean then joins them by a window on the series.
+    sums = rows.groupBy("center_id", "meal_id", "promotion").agg(F.count("*").alias("n"), F.sum("num_orders").alias("orders"))
+    usual = F.max(F.when(F.col("promotion").isNull(), F.col("orders") / F.col("n"))).over(
+        Window.partitionBy("center_id", "meal_id"))
+    out = (sums.withColumn("usual", usual).where("promotion is not null and usual is not null")
+           .groupBy("meal_id", "promotion").agg(F.sum("n").alias("n"), F.sum("orders").alias("orders"),
+                                                F.sum(F.col("n") * F.col("usual")).alias("expected"))
+           .withColumn("uplift", F.when(F.col("expected") > 0, F.col("orders") / F.col("expected"))))
+    return shape(out, "meal_id bigint, promotion string, n bigint, orders double, expected double, uplift double")

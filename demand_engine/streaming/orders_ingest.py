@@ -6,25 +6,67 @@ batch overwrites its own folders. The curated table is the merge of every
 landed batch: per series and week the record with the latest ``loaded_at``
 (ties to the larger ``row_id``), so late records and revisions replace older
 ones whatever order the files arrive in, and re-landed copies change nothing.
-``compact`` writes that merge as a new snapshot that records the last batch it
-holds; readers then merge the newest snapshot with the batches landed after it.
+
+While the stream runs, every ``FAN_IN`` batches are merged into one piece, every
+``FAN_IN`` such pieces into a larger one, and so on. A read then merges fewer than
+``FAN_IN`` pieces of each size, whatever the number of batches, and each record is
+rewritten once per size. ``compact`` writes the whole merge as a new snapshot that
+records the last batch it holds; readers add the pieces with later batches.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.history import current_history, nan_to_null_all, split_usable
 from ..sources import snapshots
 from ..sources.tables import SCHEMAS
 
+#: Pieces of one size that are merged into one of the next.
+FAN_IN = 8
+
 
 def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     usable, bad = split_usable(nan_to_null_all(batch))
     usable.write.mode("overwrite").parquet(f"{root}/landed/batch={batch_id}")
     bad.write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
+    merge_pieces(batch.sparkSession, root, batch_id)
+
+
+def merge_pieces(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Merge the pieces that ``batch_id`` completes. A replayed batch finds its merged pieces and leaves them."""
+    size = FAN_IN
+    while (batch_id + 1) % size == 0:
+        first = batch_id + 1 - size
+        target = f"{root}/merged/size={size}/first={first}"
+        if not snapshots.finished(spark, target):
+            parts = [path for path, lo, hi in pieces(spark, root) if first <= lo and hi <= batch_id + 1]
+            staged = f"{target}-{uuid.uuid4().hex}.tmp"
+            current_history(_read(spark, parts)).write.parquet(staged)
+            snapshots.publish(spark, staged, target)
+        size *= FAN_IN
+
+
+def pieces(spark: SparkSession, root: str) -> list[tuple[str, int, int]]:
+    """(path, first batch, end) of the fewest pieces that hold every landed batch, oldest first."""
+    found = [(f"{root}/landed/batch={i}", i, i + 1) for i in snapshots.numbered(spark, f"{root}/landed", "batch=")]
+    for size in snapshots.numbered(spark, f"{root}/merged", "size=", finished_only=False):
+        folder = f"{root}/merged/size={size}"
+        found += [(f"{folder}/first={i}", i, i + size) for i in snapshots.numbered(spark, folder, "first=")]
+    chosen, end = [], 0
+    for path, lo, hi in sorted(found, key=lambda p: (p[1], -p[2])):
+        if hi > end:
+            chosen.append((path, lo, hi))
+            end = hi
+    return chosen
+
+
+def _read(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.schema(SCHEMAS["weekly_orders"]).parquet(*paths) if paths else spark.createDataFrame(
+        [], SCHEMAS["weekly_orders"])
 
 
 def start(spark: SparkSession, source_dir: str, root: str, checkpoint: str, file_format: str = "parquet",
@@ -52,8 +94,7 @@ def _compacted(spark: SparkSession, root: str):
 def curated(spark: SparkSession, root: str) -> DataFrame:
     """The current record per series and week over everything landed so far."""
     snap, upto = _compacted(spark, root)
-    landed = spark.read.parquet(f"{root}/landed")
-    newer = landed.where(landed["batch"] > upto).select(*SCHEMAS["weekly_orders"].fieldNames())
+    newer = _read(spark, [path for path, _, end in pieces(spark, root) if end > upto + 1])
     return current_history(newer if snap is None else snap.unionByName(newer))
 
 
@@ -64,7 +105,7 @@ def quarantine(spark: SparkSession, root: str) -> DataFrame:
 def compact(spark: SparkSession, root: str) -> str:
     """Write the curated history as a new snapshot under ``<root>/curated``, noting
     the last landed batch it includes."""
-    upto = spark.read.parquet(f"{root}/landed").agg(F.max("batch")).first()[0]
+    upto = max((end for _, _, end in pieces(spark, root)), default=0) - 1
     merged = curated(spark, root).select(*SCHEMAS["weekly_orders"].fieldNames())
     stamp = snapshots.new_version_path(f"{root}/curated")
     merged.write.parquet(stamp + ".tmp")

@@ -9,7 +9,7 @@ import pandas as pd
 
 TABLES = ["weekly_orders", "forecast_snapshots", "centers", "meals", "holidays", "weather_daily",
           "subscribers", "alert_rules", "rule_requests", "notifications", "delivery_receipts",
-          "date_requests"]
+          "date_requests", "order_updates"]
 
 
 def run_sql(sql: str, data_dir: str) -> pd.DataFrame:
