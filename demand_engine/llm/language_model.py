@@ -74,11 +74,12 @@ def _times(counts: np.ndarray) -> np.ndarray:
     return np.bincount(np.minimum(counts, MOST_DISCOUNTED + 2), minlength=MOST_DISCOUNTED + 3)[1:MOST_DISCOUNTED + 2]
 
 
-def pair_scores(context: np.ndarray, word: np.ndarray, training: np.ndarray, own: np.ndarray) -> np.ndarray:
+def pair_scores(context: np.ndarray, word: np.ndarray, training: np.ndarray, own: np.ndarray,
+                factors: np.ndarray) -> np.ndarray:
     """log10 P(word | context) of every token, learnt from those marked as training.
 
     All tokens of a context must be given together; ``own`` is each word's own
-    probability.
+    probability and ``factors`` the discounts of pair counts.
     """
     order = np.lexsort((word, context))
     context, word = context[order], word[order]
@@ -89,7 +90,7 @@ def pair_scores(context: np.ndarray, word: np.ndarray, training: np.ndarray, own
     starts = np.flatnonzero(new_context[first])
     of = np.cumsum(new_context[first]) - 1
     total = np.add.reduceat(count, starts)[of]
-    share = discounts(_times(count))[np.minimum(count, MOST_DISCOUNTED + 1)] * count / np.maximum(total, 1)
+    share = factors[np.minimum(count, MOST_DISCOUNTED + 1)] * count / np.maximum(total, 1)
     used = np.add.reduceat(share, starts)[of]
     free = np.maximum(1 - used, 0.5 / (total + 1))  # something is always left for other words
     covered = np.add.reduceat(np.where(count > 0, own, 0), starts)[of]
@@ -132,6 +133,35 @@ def word_table(docs: DataFrame, buckets: int) -> DataFrame:
         summed, "bucket int, keys binary, counts binary, n long, times array<long>, at_least array<long>")
 
 
+def pair_discounts(docs: DataFrame, buckets: int) -> np.ndarray:
+    """Discounts of pair counts by Good-Turing, over the pairs of all training texts.
+
+    Each task counts its pairs before they are sent, and a pair goes to the partition of its own hash, so a
+    frequent first word is spread over all of them. Counts that are not discounted need not be exact.
+    """
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in texts.slices(batches):
+            h, row = tokens(b["text"])
+            keys, counts = np.unique(texts.mix(texts.mix(contexts(h, row)) + h), return_counts=True)
+            counts = np.minimum(counts, MOST_DISCOUNTED + 1).astype(np.uint8)
+            # The partition tells the highest bits; the five lowest bytes tell its pairs apart.
+            rows = [(i, pack(keys[at])[:5 * len(at)], pack(counts[at])) for i, at in _by_bucket(_place(keys, buckets), buckets)]
+            yield pa.record_batch([pa.array([r[i] for r in rows], pa.binary() if i else pa.int32()) for i in range(3)],
+                                  ["bucket", "keys", "counts"])
+
+    def summed(rows: pd.DataFrame) -> pd.DataFrame:
+        keys = np.concatenate([unpack(k + bytes(len(k) // 5 * 3), np.uint64) for k in rows["keys"]])
+        counts = np.concatenate([unpack(c, np.uint8) for c in rows["counts"]])
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        return pd.DataFrame({"times": [_times(np.add.reduceat(counts[order].astype(np.int64), first)).tolist()]})
+
+    times = docs.select("text").mapInArrow(counted, "bucket int, keys binary, counts binary").groupBy("bucket").applyInPandas(
+        summed, "times array<long>").agg(*[F.sum(F.col("times")[i]) for i in range(MOST_DISCOUNTED + 1)]).first()
+    return discounts(np.array([x or 0 for x in times]))
+
+
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """Score every text with a model of the texts that are not held out.
 
@@ -144,6 +174,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", held_out.alias("held_out"))
     vocabulary = settle(word_table(docs.where(~F.col("held_out")), buckets))
+    pair_factors = pair_discounts(docs.where(~F.col("held_out")), buckets)
     sums = vocabulary.agg(F.sum("n"), *[F.sum(F.col("times")[i]) for i in range(MOST_DISCOUNTED + 1)],
                           *[F.sum(F.col("at_least")[i]) for i in range(48)]).first()
     total, times, at_least = sums[0] or 0, np.array([x or 0 for x in sums[1:MOST_DISCOUNTED + 2]]), sums[MOST_DISCOUNTED + 2:]
@@ -262,7 +293,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                 rest = np.flatnonzero(p == free)
                 at = np.minimum(np.searchsorted(rarer, words[rest]), len(rarer) - 1)
                 p[rest] = np.where(rarer[at] == words[rest], share[at], free)
-            scores = pair_scores(context, words, training, p)
+            scores = pair_scores(context, words, training, p, pair_factors)
             for r, part in zip(pairs, np.split(scores, ends[:-1])):
                 out.append((r.block, None, None, None, None,
                             pack(np.bincount(unpack(r.d, np.int32), part, r.n).astype(np.float32))))

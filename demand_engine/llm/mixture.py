@@ -58,11 +58,12 @@ def fair_mix(docs: DataFrame, weights=WEIGHTS, most: int = MAX_REPEATS) -> DataF
 
     ``docs`` has doc_id, source and size (words, not null). Every row comes
     back with source_size, target and ``copies`` (0 to ``most``). Rows with
-    equal ids are separate documents. Sources without words get no target and
+    equal ids are separate documents; columns that already have one of the new
+    names are replaced. Sources without words get no target and
     no copies; a null source is a source of its own. An empty table gives an
     empty result.
     """
-    docs = docs.withColumn("_key", F.xxhash64("doc_id", F.lit("mix")))
+    docs = docs.drop("source_size", "target", "copies").withColumn("_key", F.xxhash64("doc_id", F.lit("mix")))
     queue = docs.withColumn("_slice", F.pmod(F.shiftright("_key", 32), F.lit(SLICES)))
     slices = queue.groupBy("source", "_slice").agg(F.sum("size").alias("_words"))
     slices = slices.select("source", "_slice", (F.sum("_words").over(

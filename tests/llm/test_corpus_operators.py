@@ -6,6 +6,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,6 +120,50 @@ def test_scores_do_not_depend_on_how_many_words_a_task_holds(docs, monkeypatch):
         assert got.keys() == want.keys() and all(got[i] == pytest.approx(want[i], rel=1e-5) for i in want)
 
 
+@pytest.mark.parametrize("partitions", [2, 11])
+def test_scores_are_those_of_a_plain_backoff_model(spark, partitions):
+    rng = random.Random(12)
+    words = [prose(rng, 1) for _ in range(60)]
+    texts = [" ".join(words[min(int(rng.expovariate(.1)), 59)] for _ in range(rng.randint(0, 60))) for _ in range(80)]
+    tokens = [[None, *t.split(), "</s>"] for t in texts]  # None stands before the first word
+    train = [t for i, t in enumerate(tokens) if i % 4 != 1]
+    single = collections.Counter(w for t in train for w in t[1:])
+    pairs = collections.Counter(p for t in train for p in zip(t, t[1:]))
+    after = collections.defaultdict(dict)
+    for (a, b), c in pairs.items():
+        after[a][b] = c
+
+    def factors(counts):
+        times = collections.Counter(counts.values())
+        return language_model.discounts(np.array([times[i] for i in range(1, language_model.MOST_DISCOUNTED + 2)]))
+
+    def shares(counts, d):
+        total = sum(counts.values())
+        share = {w: d[min(c, language_model.MOST_DISCOUNTED + 1)] * c / total for w, c in counts.items()}
+        used = sum(share.values())
+        free = max(1 - used, .5 / (total + 1))
+        return {w: s * (1 - free) / used for w, s in share.items()}, free
+
+    own, new_word = shares(single, factors(single))
+    by_context = {a: shares(counts, factors(pairs)) for a, counts in after.items()}
+
+    def chance(a, b):
+        if a not in by_context:
+            return own.get(b, new_word)
+        share, free = by_context[a]
+        return share[b] if b in share else own.get(b, new_word) * free / (1 - sum(own[w] for w in share))
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        got = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") % 4 == 1).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for i, t in enumerate(tokens):
+        assert got[i] == pytest.approx(sum(math.log10(chance(*p)) for p in zip(t, t[1:])), rel=1e-5)
+
+
 def test_backoff_probabilities_sum_to_one():
     rng = np.random.default_rng(2)
     own = np.array([.4, .3, .1, .1, .05, .05])  # the last word is never seen
@@ -126,7 +171,8 @@ def test_backoff_probabilities_sum_to_one():
     context = rng.integers(0, 3, 300)
     every = np.repeat(np.arange(4), 6), np.tile(np.arange(6), 4)  # context 3 is new
     scores = language_model.pair_scores(np.r_[context, every[0]], np.r_[word, every[1]],
-                                        np.r_[np.ones(300, bool), np.zeros(24, bool)], own[np.r_[word, every[1]]])
+                                        np.r_[np.ones(300, bool), np.zeros(24, bool)], own[np.r_[word, every[1]]],
+                                        np.array([0, .4, .6, .7, .8, .9, 1]))
     assert (10 ** scores[300:]).reshape(4, 6).sum(1) == pytest.approx(np.ones(4))
 
 
@@ -146,6 +192,8 @@ def test_mix_reaches_its_targets(spark, no_docs):
     capped = {r.source: r.target for r in mixture.source_targets(docs, (9, 1, 1, 1)).collect()}
     assert capped["a"] == 3 * size["a"]  # its weight asks for more than three times its words
     assert capped["b"] == capped[None] == pytest.approx((sum(size.values()) - capped["a"]) / 3)
+    clash = docs.withColumns({c: F.lit("old") for c in ("target", "source_size", "copies")})
+    assert sorted(mixture.fair_mix(clash).select(*mixture.fair_mix(docs).columns).collect(), key=str) == sorted(got, key=str)
     assert mixture.fair_mix(no_docs.withColumn("size", F.lit(1))).count() == 0
     assert mixture.fair_mix(docs.withColumn("size", F.lit(0))).where("copies > 0").count() == 0
 
@@ -164,6 +212,52 @@ def test_benchmark_items_are_found_with_edits(spark, docs, no_docs):
     assert decontamination.find_leaks(docs, bench.limit(0)).count() == decontamination.find_leaks(no_docs, bench).count() == 0
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    items = [(1, "What is the capital of Peru?"), (2, "the capital"), (3, "Peru"), (4, "?!"), (5, ""), (6, "peru"), (7, "a" * 20)]
+    rows = [(1, "He asked: what is the CAPITAL of Peru"), (2, "the capitals of Peruvians"), (3, "peru"), (4, "the"), (5, "capital"),
+            (6, "the, capital"), (7, None), (8, "a" * 21)]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = sorted(map(tuple, decontamination.find_leaks(docs, bench).collect()))
+    assert got == [(1, 1, 0), (1, 2, 0), (1, 3, 0), (1, 6, 0), (3, 3, 0), (3, 6, 0), (6, 2, 0)]
+
+
+@pytest.mark.parametrize("most", [1 << 22, 50])
+def test_benchmark_matches_are_those_of_plain_edit_distance(monkeypatch, most):
+    monkeypatch.setattr(decontamination, "MOST_SHARED", most)
+    rng = random.Random(21)
+
+    def plain_edits(item, text):
+        row = [0] * (len(text) + 1)
+        for i, c in enumerate(item, 1):
+            new = [i]
+            for j, d in enumerate(text, 1):
+                new.append(min(row[j - 1] + (c != d), row[j] + 1, new[-1] + 1))
+            row = new
+        return min(row)
+
+    items = [prose(rng, n) for n in (8, 15, 25, 40)] + ["ab " * 30, "a" * 60]
+    texts = ["a" * 300, "ab " * 80, "", "b"]
+    for item in items:
+        for edits in (0, 2, 4, 8, 16, 30):
+            t = list(item)
+            for _ in range(edits):
+                at = rng.randrange(len(t))
+                t[at:at + rng.randint(0, 1)] = rng.choice(["", "x", "yz"])
+            texts.append(rng.choice(["", prose(rng, 12) + " "]) + "".join(t) + rng.choice(["", " " + prose(rng, 12)]))
+    index = decontamination.ItemIndex.of(list(enumerate(items)))
+    want = []
+    for r, text in enumerate(texts):
+        text = " ".join(text.split())
+        for i, item in enumerate(index.items):
+            edits = plain_edits(item.decode(), text)
+            if edits <= index.budget[i]:
+                want.append((r, i, edits))
+    got = decontamination.matches(pa.array(texts), index)
+    assert [m[:2] for m in got] == [m[:2] for m in want] and len(want) > 15
+    assert all(g[2] >= w[2] for g, w in zip(got, want)) and sum(g != w for g, w in zip(got, want)) <= len(want) // 10
+
+
 def test_top_products_match_brute_force(spark):
     rng = np.random.default_rng(1)
     rows = [(i, rng.normal(0, .3, 8).tolist()) for i in range(300)]
