@@ -53,7 +53,7 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, most: int = MAX_REPEATS) -
                     .alias("target")))
 
 
-def fair_mix(docs: DataFrame, weights=WEIGHTS, most: int = MAX_REPEATS) -> DataFrame:
+def fair_mix(docs: DataFrame, weights=WEIGHTS, most: int = MAX_REPEATS, sizes: DataFrame | None = None) -> DataFrame:
     """How often the mix takes each document.
 
     ``docs`` has doc_id, source and size (words, not null). Every row comes
@@ -62,25 +62,41 @@ def fair_mix(docs: DataFrame, weights=WEIGHTS, most: int = MAX_REPEATS) -> DataF
     names are replaced. Sources without words get no target and
     no copies; a null source is a source of its own. An empty table gives an
     empty result.
+
+    The queues are read several times. Where ``docs`` is wide or costly to
+    compute, give its doc_id, source and size once more as a stored table,
+    ``sizes``; ``docs`` itself is then read and shuffled once.
     """
-    docs = docs.drop("source_size", "target", "copies").withColumn("_key", F.xxhash64("doc_id", F.lit("mix")))
-    queue = docs.withColumn("_slice", F.pmod(F.shiftright("_key", 32), F.lit(SLICES)))
-    slices = queue.groupBy("source", "_slice").agg(F.sum("size").alias("_words"))
-    slices = slices.select("source", "_slice", (F.sum("_words").over(
-        W.partitionBy("source").orderBy("_slice")) - F.col("_words")).alias("_before"))
-    targets = source_targets(docs.select("source", "size"), weights, most)
-    places = slices.join(targets, slices.source.eqNullSafe(targets.source)).drop(targets.source)
-    inside = W.partitionBy("source", "_slice").orderBy("_key", "doc_id", "size").rowsBetween(W.unboundedPreceding, 0)
-    queue = queue.withColumn("_served", F.sum("size").over(inside))
-    queue = (queue.join(places, queue.source.eqNullSafe(places.source) & (queue._slice == places._slice))
-             .drop(places.source, places._slice)
-             .withColumn("_served", F.col("_served") + F.col("_before")))
+    docs = docs.drop("source_size", "target", "copies")
+    numbers = _queued(docs if sizes is None else sizes)
+    slices = numbers.groupBy("source", "_queue", "_slice").agg(F.sum("size").alias("_words"))
+    slices = slices.withColumn("_before", F.sum("_words").over(W.partitionBy("source").orderBy("_slice")) - F.col("_words"))
+    targets = source_targets(numbers.select("source", "size"), weights, most)
+    places = (slices.join(targets, slices.source.eqNullSafe(targets.source))
+              .select("_queue", "_slice", "_before", "source_size", "target"))
     finish = lambda n: F.when(F.col("target") > 0, (n * F.col("source_size") + F.col("_served")) / F.col("target"))
-    cut = _cut(queue.select("_key", "size", F.explode(F.array(*[finish(F.lit(n)) for n in range(most)])).alias("_at")), most)
+    cut = _cut(_served(numbers, places).select(
+        "_key", "size", F.explode(F.array(*[finish(F.lit(n)) for n in range(most)])).alias("_at")), most)
     taken = [F.when(F.struct(finish(F.lit(n)), F.col("_key")) <= F.struct(F.lit(cut[0]), F.lit(cut[1]).cast("long")), 1)
              .otherwise(0) if cut else F.lit(0) for n in range(most)]
-    return (queue.withColumn("copies", sum(taken[1:], taken[0]))
-            .drop("_key", "_slice", "_served", "_before"))
+    return (_served(_queued(docs), places).withColumn("copies", sum(taken[1:], taken[0]))
+            .drop("_key", "_queue", "_slice", "_served", "_before"))
+
+
+def _queued(docs: DataFrame) -> DataFrame:
+    """Each document's place in the order of its source's queue, and the slice that it falls in."""
+    return docs.withColumns({"_key": F.xxhash64("doc_id", F.lit("mix")), "_queue": F.struct("source")}).withColumn(
+        "_slice", F.pmod(F.shiftright("_key", 32), F.lit(SLICES)))
+
+
+def _served(queue: DataFrame, places: DataFrame) -> DataFrame:
+    """Words that the queue has served up to and including each document.
+
+    Window and join share one shuffle: a struct that holds a null equals another one.
+    """
+    inside = W.partitionBy("_queue", "_slice").orderBy("_key", "doc_id", "size").rowsBetween(W.unboundedPreceding, 0)
+    return (queue.withColumn("_served", F.sum("size").over(inside)).join(places, ["_queue", "_slice"])
+            .withColumn("_served", F.col("_served") + F.col("_before")))
 
 
 def _cut(times: DataFrame, passes: int) -> tuple[float, int] | None:
