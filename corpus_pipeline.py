@@ -17,7 +17,7 @@ from demand_engine.llm.jaccard_join import jaccard_groups
 from demand_engine.llm.mixture import fair_mix
 from demand_engine.llm.quality import corpus_model, score_quality
 from demand_engine.llm.suffix_dedup import remove_repeats
-from demand_engine.llm.texts import read_table, word_count
+from demand_engine.llm.texts import read_table, settle, word_count
 from demand_engine.session import scratch_dir
 
 QUALITY_THRESHOLD = 0.3
@@ -67,7 +67,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     docs = docs.drop("copies")
     rows = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "source", word_count(F.col("text")).alias("size"),
                        F.struct(*docs.columns).alias("row"))
-    return fair_mix(rows).where("copies > 0").select("row.*", "copies")
+    sizes = settle(rows.drop("row"))
+    return fair_mix(rows, sizes=sizes).where("copies > 0").select("row.*", "copies")
 
 
 STAGES = [
