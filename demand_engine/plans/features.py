@@ -9,6 +9,7 @@ from ..operators import features as ft
 from ..operators.history import nan_to_null_all
 from ..operators.ranking import exact_quantiles
 from ..sources import snapshots
+from ..sources.tables import Tables
 from .common import history, shape, tables
 
 K = ["center_id", "meal_id"]
@@ -48,11 +49,29 @@ def feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     out = ft.fill_with_side_median(out, ["lag_1", "lag_2", "lag_3", "ewma"])
     out = (ft.cyclical_week(out)
            .withColumn("discount", F.col("base_price") - F.col("checkout_price"))
-           .withColumn("is_holiday", F.coalesce(F.col("is_holiday"), F.lit(0)))
-           .join(t.centers.select("center_id", "center_type", "country"), "center_id", "left")
-           .join(t.meals.select("meal_id", "category", "cuisine"), "meal_id", "left")
-           .withColumn("country", F.coalesce(F.col("country"), F.lit("Unknown"))))
-    return shape(out, FEATURE_COLUMNS)
+           .withColumn("is_holiday", F.coalesce(F.col("is_holiday"), F.lit(0))))
+    return shape(with_categories(out, t), FEATURE_COLUMNS)
+
+
+def with_categories(rows: DataFrame, t: Tables) -> DataFrame:
+    """Add the categories of each row's center and meal; a country that is not known is ``Unknown``."""
+    return (rows.join(t.centers.select("center_id", "center_type", "country"), "center_id", "left")
+            .join(t.meals.select("meal_id", "category", "cuisine"), "meal_id", "left")
+            .withColumn("country", F.coalesce("country", F.lit("Unknown"))))
+
+
+def features_known_before(orders: DataFrame, t: Tables, until: int) -> DataFrame:
+    """Model features of the weeks up to ``until``, made only from orders of earlier weeks.
+
+    Unlike in the batch features, the weighted mean ends with the row before. Lags that
+    reach back too far take its value. Rows without orders, or without any before, drop out.
+    """
+    rows = ft.add_ewma(ft.lags(orders.where(F.col("week") <= until), "num_orders", [1, 2, 3]), "num_orders")
+    rows = rows.withColumn("ewma", F.lag("ewma").over(ft.series_window())).where("ewma is not null and num_orders is not null")
+    rows = ft.cyclical_week(rows).withColumns({
+        "discount": F.col("base_price") - F.col("checkout_price"),
+        **{f"lag_{k}": F.coalesce(f"lag_{k}", "ewma") for k in (1, 2, 3)}})
+    return shape(with_categories(rows, t), FEATURE_COLUMNS)
 
 
 def demand_features_batch(spark: SparkSession, data_dir: str) -> DataFrame:
