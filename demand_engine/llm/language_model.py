@@ -8,13 +8,15 @@ end token.
 
 Word counts and pair counts live in partitions by hash. Tasks send each partition
 the tokens that it can judge, as packed arrays, and get back one sum per document,
-so neither text nor probabilities travel.
+so neither text nor probabilities travel. All pairs of a first word meet in one
+partition; those of a frequent first word are spread over all partitions, which then
+get its sums from a count made before.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -32,6 +34,8 @@ START, END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 MOST_DISCOUNTED = 5
 #: Words whose counts every task holds; those of rarer words are sent to the partitions that meet them.
 MOST_WORDS = 500_000
+#: First words with more pairs than this part of a partition's fair share are spread over all partitions.
+SPREAD_ABOVE = 0.25
 
 # Kinds of rows that a partition gets.
 _TEXTS, _RARE, _TRAINING, _HELD_OUT, _WORDS, _COUNTS = range(6)
@@ -75,11 +79,12 @@ def _times(counts: np.ndarray) -> np.ndarray:
 
 
 def pair_scores(context: np.ndarray, word: np.ndarray, training: np.ndarray, own: np.ndarray,
-                factors: np.ndarray) -> np.ndarray:
+                factors: np.ndarray, spread: np.ndarray | None = None) -> np.ndarray:
     """log10 P(word | context) of every token, learnt from those marked as training.
 
-    All tokens of a context must be given together; ``own`` is each word's own
-    probability and ``factors`` the discounts of pair counts.
+    ``own`` is each word's own probability and ``factors`` the discounts of pair counts.
+    All tokens of a context must be given together, but for those in ``spread`` (see
+    ``spread_contexts``), of which all tokens of a pair are enough.
     """
     order = np.lexsort((word, context))
     context, word = context[order], word[order]
@@ -89,11 +94,16 @@ def pair_scores(context: np.ndarray, word: np.ndarray, training: np.ndarray, own
     own = own[order][first]
     starts = np.flatnonzero(new_context[first])
     of = np.cumsum(new_context[first]) - 1
-    total = np.add.reduceat(count, starts)[of]
+    whole = lambda values, name: np.add.reduceat(values, starts)[of]
+    if spread is not None and len(spread):
+        at = np.minimum(np.searchsorted(spread["context"], context[first]), len(spread) - 1)
+        elsewhere = spread["context"][at] == context[first]
+        whole = lambda values, name: np.where(elsewhere, spread[name][at], np.add.reduceat(values, starts)[of])
+    total = whole(count, "total")
     share = factors[np.minimum(count, MOST_DISCOUNTED + 1)] * count / np.maximum(total, 1)
-    used = np.add.reduceat(share, starts)[of]
+    used = whole(share, "used")
     free = np.maximum(1 - used, 0.5 / (total + 1))  # something is always left for other words
-    covered = np.add.reduceat(np.where(count > 0, own, 0), starts)[of]
+    covered = whole(np.where(count > 0, own, 0), "covered")
     seen = share * (1 - free) / np.where(used > 0, used, 1)
     unseen = own * np.where(total > 0, free / np.maximum(1 - covered, 1e-12), 1)
     out = np.empty(len(order))
@@ -162,6 +172,61 @@ def pair_discounts(docs: DataFrame, buckets: int) -> np.ndarray:
     return discounts(np.array([x or 0 for x in times]))
 
 
+def spread_contexts(docs: DataFrame, vocabulary: DataFrame, frequent: np.ndarray, totals: np.ndarray,
+                    own_share: Callable[[np.ndarray], np.ndarray], factors: np.ndarray, buckets: int) -> np.ndarray:
+    """What scores need to know of frequent contexts as a whole, by context.
+
+    ``total`` training tokens follow it, ``used`` is their share after discounts and
+    ``covered`` the sum of the own probabilities of all words among them. Pairs are counted in each task
+    and summed in the partition of their second word, which knows how frequent that word is.
+    """
+    out = np.zeros(len(frequent), [("context", np.uint64), ("total", float), ("used", float), ("covered", float)])
+    out["context"], out["total"], out["used"] = frequent, totals, 1.0
+    if not len(out):
+        return out
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in texts.slices(batches):
+            h, row = tokens(b["text"])
+            context = contexts(h, row)
+            number = np.minimum(np.searchsorted(frequent, context), len(frequent) - 1)
+            chosen = np.flatnonzero(frequent[number] == context)
+            word, number = h[chosen], number[chosen].astype(np.int32)
+            order = np.lexsort((word, number))
+            word, number = word[order], number[order]
+            new = np.flatnonzero(np.r_[True, (word[1:] != word[:-1]) | (number[1:] != number[:-1])][:len(word)])
+            count = np.diff(np.r_[new, len(word)]).astype(np.int32)
+            word, number = word[new], number[new]
+            rows = [(i, pack(word[at]), pack(number[at]), pack(count[at])) for i, at in _by_bucket(_place(word, buckets), buckets)]
+            yield pa.record_batch([pa.array([r[i] for r in rows], pa.binary() if i else pa.int32()) for i in range(4)],
+                                  ["bucket", "word", "context", "count"])
+
+    def summed(pairs: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        if not len(pairs):
+            return pd.DataFrame({"context": [], "removed": [], "covered": []})
+        word, context, count = (np.concatenate([unpack(x, t) for x in pairs[n]]) for n, t in
+                                (("word", np.uint64), ("context", np.int32), ("count", np.int32)))
+        order = np.lexsort((word, context))
+        word, context = word[order], context[order]
+        new = np.flatnonzero(np.r_[True, (word[1:] != word[:-1]) | (context[1:] != context[:-1])])
+        count, word, context = np.add.reduceat(count[order].astype(np.int64), new), word[new], context[new]
+        keys, counts = unpack(known["keys"][0], np.uint64), unpack(zlib.decompress(known["counts"][0]), np.int64)
+        own = own_share(counts[np.searchsorted(keys, word)])
+        removed = (1 - factors[np.minimum(count, MOST_DISCOUNTED + 1)]) * count
+        found = np.unique(context)
+        return pd.DataFrame({"context": found, "removed": np.bincount(context, removed)[found],
+                             "covered": np.bincount(context, own)[found]})
+
+    pairs = docs.select("text").mapInArrow(counted, "bucket int, word binary, context binary, count binary")
+    sums = (pairs.groupBy("bucket").cogroup(vocabulary.select("bucket", "keys", "counts").groupBy("bucket"))
+            .applyInPandas(summed, "context int, removed double, covered double")
+            .groupBy("context").agg(F.sum("removed").alias("removed"), F.sum("covered").alias("covered")).toPandas())
+    at = sums.context.to_numpy(np.int64)
+    out["used"][at] = 1 - sums.removed.to_numpy() / out["total"][at]
+    out["covered"][at] = sums.covered.to_numpy()
+    return out
+
+
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """Score every text with a model of the texts that are not held out.
 
@@ -200,6 +265,20 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         share = factors[np.minimum(c, MOST_DISCOUNTED + 1)] * c / max(total, 1)
         return np.where(c > 0, share * (1 - free) / (used or 1), free)
 
+    # Every word but the end token is followed by one token, and so is every start.
+    often = np.flatnonzero(counts > SPREAD_ABOVE * total / buckets)
+    first_words = np.where(keys[often] == END, START, keys[often])
+    often, first_words = often[np.argsort(first_words)], np.sort(first_words)
+    spread = spread_contexts(docs.where(~F.col("held_out")), vocabulary, first_words, counts[often], own_share, pair_factors,
+                             buckets)
+
+    def pair_place(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Partition that judges a pair: that of its context, or of the pair itself where the context is spread."""
+        if len(first_words):
+            at = np.minimum(np.searchsorted(first_words, context), len(first_words) - 1)
+            context = np.where(first_words[at] == context, texts.mix(texts.mix(context) + word), context)
+        return _place(context, buckets)
+
     # Pairs carry 32 bits of a word's hash; its partition and context are known besides.
     short = (keys >> np.uint64(32)).astype(np.uint32)
     model = spark.sparkContext.broadcast((keys, counts, short, own_share(counts)))
@@ -211,7 +290,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         for b in texts.slices(batches):
             h, row = tokens(b["text"])
             rare = np.flatnonzero(keys[np.minimum(np.searchsorted(keys, h), len(keys) - 1)] != h) if len(keys) else np.arange(len(h))
-            word, to = h[rare], _place(contexts(h, row)[rare], buckets)
+            word, to = h[rare], pair_place(contexts(h, row)[rare], h[rare])
             order = np.lexsort((to, word))
             word, to = word[order], to[order]
             new = np.r_[True, (word[1:] != word[:-1]) | (to[1:] != to[:-1])][:len(word)]
@@ -250,9 +329,10 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                 at = at[np.argsort(rare[at])]
                 rows.append((i, _RARE, block, n, pack(rare[at]), pack(rare_row[at]), b"", b""))
             context = contexts(h, row)
-            # A context's partition needs all its pairs, those to learn from and those to judge.
+            place = pair_place(context, h)
+            # A partition needs all tokens of its pairs, those to learn from and those to judge.
             for kind, chosen in ((_TRAINING, np.flatnonzero(~out[row])), (_HELD_OUT, np.flatnonzero(out[row]))):
-                for i, at in _by_bucket(_place(context[chosen], buckets), buckets):
+                for i, at in _by_bucket(place[chosen], buckets):
                     at = chosen[at]
                     at = at[np.lexsort((h[at], context[at]))]
                     new = np.flatnonzero(np.r_[True, context[at][1:] != context[at][:-1]])
@@ -293,7 +373,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                 rest = np.flatnonzero(p == free)
                 at = np.minimum(np.searchsorted(rarer, words[rest]), len(rarer) - 1)
                 p[rest] = np.where(rarer[at] == words[rest], share[at], free)
-            scores = pair_scores(context, words, training, p, pair_factors)
+            scores = pair_scores(context, words, training, p, pair_factors, spread)
             for r, part in zip(pairs, np.split(scores, ends[:-1])):
                 out.append((r.block, None, None, None, None,
                             pack(np.bincount(unpack(r.d, np.int32), part, r.n).astype(np.float32))))

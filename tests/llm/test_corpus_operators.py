@@ -120,8 +120,9 @@ def test_scores_do_not_depend_on_how_many_words_a_task_holds(docs, monkeypatch):
         assert got.keys() == want.keys() and all(got[i] == pytest.approx(want[i], rel=1e-5) for i in want)
 
 
-@pytest.mark.parametrize("partitions", [2, 11])
-def test_scores_are_those_of_a_plain_backoff_model(spark, partitions):
+@pytest.mark.parametrize("partitions, spread_above", [(2, .25), (11, .25), (11, 100)])
+def test_scores_are_those_of_a_plain_backoff_model(spark, monkeypatch, partitions, spread_above):
+    monkeypatch.setattr(language_model, "SPREAD_ABOVE", spread_above)
     rng = random.Random(12)
     words = [prose(rng, 1) for _ in range(60)]
     texts = [" ".join(words[min(int(rng.expovariate(.1)), 59)] for _ in range(rng.randint(0, 60))) for _ in range(80)]
