@@ -22,7 +22,7 @@ from .ingest import merged_history
 
 
 def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return moving_average_prediction(history(spark, data_dir))
+    return moving_average_prediction(history(spark, data_dir, "num_orders"))
 
 
 def forecast_accuracy_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,7 @@ def cost_shares(spark: SparkSession, data_dir: str,
 
 def moving_average_stand_in(spark: SparkSession, data_dir: str, min_week: int) -> DataFrame:
     """Forecast for the last history weeks: mean of the four preceding non-null orders."""
-    hist = history(spark, data_dir).where(F.col("num_orders").isNotNull())
+    hist = history(spark, data_dir, "num_orders").where(F.col("num_orders").isNotNull())
     w = Window.partitionBy("center_id", "meal_id").orderBy("week")
     return (hist.withColumn("forecast", F.avg("num_orders").over(w.rowsBetween(-4, -1)))
             .where(F.col("forecast").isNotNull() & (F.col("week") > min_week))
@@ -93,7 +93,7 @@ def center_stock_minimum_slice(spark: SparkSession, data_dir: str, last_weeks: i
 def simple_plan_with_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard plan (lead time 1) on a moving-average forecast, checked against actual orders."""
     params = inv.PlanParams(lead_periods=1)
-    rows = moving_average_prediction(history(spark, data_dir)).withColumn("forecast", F.col("predicted"))
+    rows = moving_average_prediction(history(spark, data_dir, "num_orders")).withColumn("forecast", F.col("predicted"))
     plan = inv.simple_plan(rows, params)
     out = inv.plan_against_actuals(plan, "num_orders", params)
     return shape(out, "center_id bigint, meal_id bigint, week int, num_orders double, forecast double, "
@@ -152,7 +152,7 @@ def weekly_forecast_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual weekly orders and forecasts of each series on one week axis, tagged by kind."""
-    actual = (history(spark, data_dir)
+    actual = (history(spark, data_dir, "num_orders")
               .where(F.col("num_orders").isNotNull() & F.col("week").between(1, 145))
               .select("center_id", "meal_id", "week", F.lit("actual").alias("kind"),
                       F.col("num_orders").alias("value")))

@@ -36,7 +36,7 @@ def report_tables(spark: SparkSession, data_dir: str,
     of the series' center on ``factor_date``.
     """
     t = tables(spark, data_dir)
-    hist = history(spark, data_dir).where(F.col("week").between(1, 145))
+    hist = history(spark, data_dir, "num_orders").where(F.col("week").between(1, 145))
     fc = forecast(spark, data_dir)
     plan = inv.simple_plan(fc)
     first = Window.partitionBy(*K).orderBy("week")
