@@ -48,12 +48,12 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of every pair of numeric history columns, ranked against orders."""
-    out = pr.correlation_matrix(history(spark, data_dir), CORRELATION_COLUMNS, "num_orders")
+    out = pr.correlation_matrix(history(spark, data_dir, *CORRELATION_COLUMNS), CORRELATION_COLUMNS, "num_orders")
     return shape(out, "x string, y string, r double, target_rank int")
 
 
 def _history_values(spark, data_dir, max_week=145):
-    return (history(spark, data_dir)
+    return (history(spark, data_dir, "num_orders")
             .where(F.col("num_orders").isNotNull() & F.col("week").between(1, max_week)))
 
 
@@ -67,7 +67,7 @@ def series_autocorrelation(spark: SparkSession, data_dir: str, max_lag: int = 52
 
 def series_history_eligibility(spark: SparkSession, data_dir: str, length: int = 12) -> DataFrame:
     """Whether each series has enough history rows to train, score and autocorrelate."""
-    h = history(spark, data_dir)
+    h = history(spark, data_dir, "num_orders")
     usable = F.col("num_orders").isNotNull() & (F.col("week") <= 145)
     out = (h.groupBy("center_id", "meal_id").agg(F.count_if(usable).alias("n"))
            .withColumn("trainable", F.col("n") >= length + 1)
@@ -92,8 +92,9 @@ def approx_demand_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
 
 def approx_series_counts(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct partners and weeks per center and per meal (HyperLogLog++)."""
-    h = history(spark, data_dir)
-    centers = h.groupBy("center_id").agg(
+    h = history(spark, data_dir, "week")
+    # Dealt by center first: a task then holds the sketches of its own centers only, not of all.
+    centers = h.repartition("center_id").groupBy("center_id").agg(
         F.approx_count_distinct("meal_id", rsd).alias("approx_series"),
         F.approx_count_distinct("week", rsd).alias("approx_weeks")).select(
         F.lit("center").alias("kind"), F.col("center_id").alias("id"), "approx_series", "approx_weeks")
@@ -134,7 +135,7 @@ def meal_popularity(spark: SparkSession, data_dir: str, year: int = 2025) -> Dat
 
 def group_demand_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each center's and meal's mean and sample deviation of orders on every history row."""
-    h = history(spark, data_dir)
+    h = history(spark, data_dir, "num_orders")
     vals = h.where(F.col("num_orders").isNotNull() & F.col("week").between(1, 145))
     c = vals.groupBy("center_id").agg(F.avg("num_orders").alias("center_mean"),
                                       F.stddev_samp("num_orders").alias("center_std"))
@@ -151,7 +152,7 @@ def series_price_demand_view(spark: SparkSession, data_dir: str, center_id: int
 
     Without a center the smallest center id in the history is used.
     """
-    h = history(spark, data_dir).where(F.col("week").between(1, 145))
+    h = history(spark, data_dir, "checkout_price", "num_orders").where(F.col("week").between(1, 145))
     center = F.lit(center_id) if center_id is not None else h.select(F.min("center_id")).scalar()
     out = h.where(F.col("center_id") == center)
     if meal_id is not None:
@@ -165,7 +166,7 @@ def promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Usual is a series' mean without promotion; series never seen without one are left out."""
     name = F.lower(F.regexp_replace("promotion_type", r"^\s+|\s+$", ""))
-    rows = (history(spark, data_dir).where(F.col("num_orders").isNotNull() & F.col("week").between(1, 145))
+    rows = (history(spark, data_dir, "num_orders", "promotion_type").where(F.col("num_orders").isNotNull() & F.col("week").between(1, 145))
             .select("center_id", "meal_id", "num_orders", F.when(name != "", name).alias("promotion")))
     # Sums per series and promotion are small; the usual mean then joins them by a window on the series.
     sums = rows.groupBy("center_id", "meal_id", "promotion").agg(F.count("*").alias("n"), F.sum("num_orders").alias("orders"))

@@ -1,6 +1,7 @@
 """Steps that must not grow faster than the tables: what is computed once, summed first or dealt out."""
 
 from demand_engine.operators.history import latest_per_key
+from demand_engine.plans import profiling
 
 from .test_plans import plan_text
 
@@ -12,3 +13,7 @@ def test_the_latest_row_is_picked_whole(spark):
     assert sorted(latest.collect()) == [(1, 2, None, 5), (2, 1, "c", 6)]
     assert sorted(latest_per_key(rows, ["k"], ["at"], ["n"]).collect()) == [(1, 5), (2, 6)]
     assert sorted(latest_per_key(rows, ["k"], ["at"], ["k"]).collect()) == [(1,), (2,)]
+
+
+def test_center_sketches_are_dealt_by_center(spark, sf001):
+    assert "hashpartitioning(center_id" in plan_text(profiling.approx_series_counts(spark, sf001)).split("REPARTITION_BY_COL")[0].splitlines()[-1]
