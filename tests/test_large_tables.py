@@ -1,7 +1,10 @@
 """Steps that must not grow faster than the tables: what is computed once, summed first or dealt out."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from demand_engine.operators.history import latest_per_key
-from demand_engine.plans import profiling
+from demand_engine.plans import calendars, profiling
 
 from .test_plans import plan_text
 
@@ -15,5 +18,17 @@ def test_the_latest_row_is_picked_whole(spark):
     assert sorted(latest_per_key(rows, ["k"], ["at"], ["k"]).collect()) == [(1,), (2,)]
 
 
+def test_forecasts_are_summed_before_they_meet_requests(spark, sf001):
+    answers = calendars.answer_date_requests(spark, sf001)
+    assert "partial_sum(forecast" in plan_text(answers)
+    rows = calendars.date_specific_forecast(spark, sf001).groupBy("request_id").agg(
+        F.count("*").alias("n"), F.sum("demand").alias("demand"), F.sum("supply").alias("supply")).collect()
+    got = {r.request_id: r for r in answers.where("records > 0").collect()}
+    assert rows and got.keys() == {r.request_id for r in rows}
+    for r in rows:
+        assert (got[r.request_id].records, got[r.request_id].demand, got[r.request_id].supply) == (
+            r.n, pytest.approx(r.demand), pytest.approx(r.supply))
+
+
 def test_center_sketches_are_dealt_by_center(spark, sf001):
     assert "hashpartitioning(center_id" in plan_text(profiling.approx_series_counts(spark, sf001)).split("REPARTITION_BY_COL")[0].splitlines()[-1]
