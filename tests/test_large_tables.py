@@ -3,12 +3,27 @@
 import pytest
 from pyspark.sql import functions as F
 
+from demand_engine.operators import forecasting as fc
 from demand_engine.operators.history import latest_per_key
 from demand_engine.plans import calendars, profiling
 
 from .test_plans import plan_text
 
 
+def test_a_fit_computes_its_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            seen.add(len(frame))
+            yield frame
+
+    rows = spark.range(200).select(F.col("id").cast("double").alias("x"), (F.col("id") % 7).cast("double").alias("y"))
+    model = fc.fit_rows(fc.tree_pipeline(fc.TreeParams(max_iter=2), ["x"], "y"), rows.mapInPandas(counted, rows.schema), ["x", "y"])
+    assert seen.value == 200
+    assert model.transform(rows).count() == 200
+
+
 def test_the_latest_row_is_picked_whole(spark):
     rows = spark.createDataFrame([(1, 1, "a", None), (1, 2, None, 5), (2, 1, "c", 6)], "k int, at int, s string, n int")
     latest = latest_per_key(rows, ["k"], ["at"])
