@@ -35,12 +35,13 @@ OUTPUT_SCHEMA = ("center_id bigint, meal_id bigint, last_week int, last double,
 
 def _merge(held: list[tuple], rows: pd.DataFrame) -> list[tuple]:
     """The two highest weeks with their latest values; of equally late ones the first stays."""
-    usable = rows[["week", "created_us", "predicted_orders"]].dropna()
-    if held:
-        usable = pd.concat([pd.DataFrame(held, columns=usable.columns), usable])
-    top = (usable.sort_values(["week", "created_us"], ascending=False, kind="stable")
-           .drop_duplicates("week").head(2))
-    return [(int(w), int(c), float(v)) for w, c, v in top.itertuples(index=False)]
+    latest = {week: (created, value) for week, created, value in held}
+    usable = rows[["week", "created_us", "predicted_orders"]]
+    for week, created, value in zip(*(usable[c].tolist() for c in usable)):
+        if not any(x is None or x != x for x in (week, created, value)) and (
+                week not in latest or created > latest[week][0]):
+            latest[week] = (created, value)
+    return [(int(w), int(c), float(v)) for w, (c, v) in sorted(latest.items(), reverse=True)[:2]]
 
 
 def update_state(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
