@@ -24,6 +24,18 @@ def test_a_fit_computes_its_rows_once(spark):
     assert model.transform(rows).count() == 200
 
 
+def test_a_fit_deals_its_rows_by_their_number(spark, monkeypatch):
+    class Pipeline:
+        def fit(self, rows):
+            return rows.rdd.getNumPartitions(), rows.count()
+
+    cores, rows = spark.sparkContext.defaultParallelism, spark.range(0, 1000, 1, 60)
+    assert fc.fit_rows(Pipeline(), rows, ["id"]) == (cores, 1000)
+    monkeypatch.setattr(fc, "ROWS_PER_TASK", 10)
+    tasks, n = fc.fit_rows(Pipeline(), rows, ["id"])
+    assert n == 1000 and tasks % cores == 0 and 100 <= tasks < 100 + cores
+
+
 def test_the_latest_row_is_picked_whole(spark):
     rows = spark.createDataFrame([(1, 1, "a", None), (1, 2, None, 5), (2, 1, "c", 6)], "k int, at int, s string, n int")
     latest = latest_per_key(rows, ["k"], ["at"])
