@@ -36,6 +36,22 @@ def test_a_fit_deals_its_rows_by_their_number(spark, monkeypatch):
     assert n == 1000 and tasks % cores == 0 and 100 <= tasks < 100 + cores
 
 
+def test_a_linear_fit_reads_its_rows_only_to_fit_and_to_sum_up(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            seen.add(len(frame))
+            yield frame
+
+    samples = spark.range(50).select(F.array_repeat(F.array_repeat(F.col("id").cast("double"), 6), 4).alias("features"),
+                                     (F.col("id") % 7).cast("double").alias("label"))
+    rows = fc.sequence_model_input(samples.mapInPandas(counted, samples.schema))
+    assert fc.fit_if_any(fc.sequence_pipeline(fc.SequenceParams()), rows) is not None
+    assert seen.value == 2 * 50
+    assert fc.fit_if_any(fc.sequence_pipeline(fc.SequenceParams()), rows.where("label > 7")) is None
+
+
 def test_the_latest_row_is_picked_whole(spark):
     rows = spark.createDataFrame([(1, 1, "a", None), (1, 2, None, 5), (2, 1, "c", 6)], "k int, at int, s string, n int")
     latest = latest_per_key(rows, ["k"], ["at"])
