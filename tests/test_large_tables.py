@@ -1,11 +1,15 @@
 """Steps that must not grow faster than the tables: what is computed once, summed first or dealt out."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from demand_engine.operators import features as ft
 from demand_engine.operators import forecasting as fc
 from demand_engine.operators.history import latest_per_key
-from demand_engine.plans import calendars, profiling
+from demand_engine.plans import calendars, forecasting, profiling
+from demand_engine.plans.common import history
 
 from .test_plans import plan_text
 
@@ -52,6 +56,12 @@ def test_a_linear_fit_reads_its_rows_only_to_fit_and_to_sum_up(spark):
     assert fc.fit_if_any(fc.sequence_pipeline(fc.SequenceParams()), rows.where("label > 7")) is None
 
 
+def test_later_weeks_are_not_shuffled_for_training(spark, sf001):
+    orders = history(spark, sf001, *ft.SEQUENCE_FEATURES)
+    for train in (fc.backtest_rows(orders, 116, 145)[0], forecasting.sequence_frames(spark, sf001)[0]):
+        assert re.search(r"week#\d+ <= 116", plan_text(train).split("Exchange")[-1])
+
+
 def test_the_latest_row_is_picked_whole(spark):
     rows = spark.createDataFrame([(1, 1, "a", None), (1, 2, None, 5), (2, 1, "c", 6)], "k int, at int, s string, n int")
     latest = latest_per_key(rows, ["k"], ["at"])
