@@ -36,10 +36,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def read_outbox(spark: SparkSession, root: str, before: int | None = None, runs: DataFrame | None = None) -> DataFrame:
+def read_outbox(spark: SparkSession, root: str, before: int | None = None, runs: list[int] | None = None) -> DataFrame:
     """The newest version of each outbox row that has not been withdrawn.
 
-    Optionally as of the batches ``before`` one, and of some ``runs`` (run_id) only."""
+    Optionally as of the batches ``before`` one, and of some ``runs`` only, whose folders alone are read."""
     path = f"{root}/outbox"
     if not _exists(spark, path):
         return spark.createDataFrame([], OUTBOX_TYPE)
@@ -47,7 +47,7 @@ def read_outbox(spark: SparkSession, root: str, before: int | None = None, runs:
     if before is not None:
         versions = versions.where(F.col("batch") < before)
     if runs is not None:
-        versions = versions.join(runs, "run_id", "left_semi")
+        versions = versions.where(F.col("run_id").isin(runs))
     newest = versions.groupBy("notification_id").agg(
         F.max_by(F.struct(*[c for c in versions.columns if c != "batch"]), "batch").alias("_"))
     return newest.select("_.*").where("not withdrawn").drop("withdrawn")
@@ -67,12 +67,11 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: st
     (batch.withColumn("batch", F.lit(batch_id))
      .write.partitionBy("run_id", "batch").mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").parquet(f"{root}/snapshots"))
-    touched = batch.select("run_id").distinct()
-    # The semi-join on the partition column lets Spark prune the archive to the touched runs.
-    runs = (spark.read.parquet(f"{root}/snapshots")
-            .withColumn("run_id", F.col("run_id").cast("bigint"))
-            .join(touched, "run_id", "left_semi")
-            .select(*[f.name for f in SCHEMAS["forecast_snapshots"].fields]))
+    # A run is a folder of the archive; by their names, only the folders of these runs are read.
+    touched = [r.run_id for r in batch.where("run_id is not null").select("run_id").distinct().collect()]
+    fields = SCHEMAS["forecast_snapshots"].fieldNames()
+    runs = (spark.read.schema(batch.select(*fields, F.lit(0).cast("bigint").alias("batch")).schema)
+            .parquet(f"{root}/snapshots").where(F.col("run_id").isin(touched)).select(*fields))
     rules = al.active_rules_with_owner(read_table(spark, tables_dir, "alert_rules"),
                                        read_table(spark, tables_dir, "subscribers"))
     fired = al.evaluate_rules(rules, al.run_series_values(runs))

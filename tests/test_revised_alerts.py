@@ -60,3 +60,13 @@ def test_sent_messages_are_not_withdrawn(spark, data_dir, tmp_path):
     spark.createDataFrame(stored, SCHEMAS["notifications"]).write.parquet(f"{changed}/notifications.parquet")
     forecast_alerts.process_batch(spark, second, 1, out, changed)
     assert sent[0] in forecast_alerts.outbox(spark, out).collect()
+
+
+def test_only_the_folders_of_the_wanted_runs_are_read(spark, data_dir, tmp_path):
+    out = str(tmp_path / "out")
+    for batch, run in enumerate((1, 2)):
+        piece = spark.createDataFrame([row(run, 1, 150, 500.0)], SCHEMAS["forecast_snapshots"])
+        forecast_alerts.process_batch(spark, piece, batch, out, data_dir)
+    held = forecast_alerts.read_outbox(spark, out, runs=[2])
+    assert {r.run_id for r in held.collect()} == {2}
+    assert "(run_id" in held._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
