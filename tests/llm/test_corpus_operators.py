@@ -4,6 +4,7 @@ import collections
 import hashlib
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from demand_engine.llm import (decontamination, jaccard_join, knn, language_model, licenses, merging, mixture, quality,
                                suffix_dedup, token_counts, url_filter)
+from demand_engine.llm.texts import chunks, word_hashes
 
 SCHEMA = "doc_id long, text string, source string, node int, key string"  # two columns that clash with inner names
 
@@ -379,3 +381,15 @@ def test_pipeline_stages_keep_the_columns(spark, odd_dir):
         assert stage(spark, docs.limit(0), odd_dir).count() == 0
     mixed = corpus_pipeline.mix_sources(spark, docs, odd_dir)
     assert mixed.where("copies not between 1 and 3").count() == 0
+
+
+def test_fingerprints_need_little_memory_at_once():
+    letters = np.random.default_rng(1).integers(97, 123, 4_000_000, dtype=np.uint8).tobytes().decode()
+    column = pa.array([letters[i:i + 2000] for i in range(0, len(letters), 2000)])  # made up for the test
+    tracemalloc.start()
+    for _, data, offsets in chunks(column):
+        suffix_dedup.sampling_points(data, offsets, 200)
+        word_hashes(data, offsets[:-1], offsets[1:], lower=False)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60e6
