@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from demand_engine.operators import features as ft
 from demand_engine.operators import forecasting as fc
 from demand_engine.operators.history import latest_per_key
+from demand_engine.operators.requests import place_key
 from demand_engine.plans import calendars, forecasting, profiling
 from demand_engine.plans.common import history
 
@@ -85,3 +86,16 @@ def test_forecasts_are_summed_before_they_meet_requests(spark, sf001):
 
 def test_center_sketches_are_dealt_by_center(spark, sf001):
     assert "hashpartitioning(center_id" in plan_text(profiling.approx_series_counts(spark, sf001)).split("REPARTITION_BY_COL")[0].splitlines()[-1]
+
+
+def test_requests_meet_forecasts_in_the_last_join(spark):
+    """What is shuffled grows with requests and forecasts, not with their pairs."""
+    centers = spark.createDataFrame([(1, " Bonn", "DE"), (2, "Bonn", "DE"), (3, "Bonn", None), (4, None, "DE")],
+                                    "center_id long, city string, country string")
+    values = spark.range(400).select((F.col("id") % 4 + 1).alias("center_id"), F.col("id").alias("meal_id"))
+    answers = spark.range(50).select(F.col("id").alias("request_id")).join(
+        centers.where("center_id < 4").select(place_key().alias("_place")).distinct())
+    out = calendars._answered(values, answers, centers)
+    assert out.count() == 50 * 300 == out.select("request_id", "meal_id").distinct().count()
+    plan = plan_text(out)
+    assert "Exchange" not in plan[:plan.index("Join")] and plan.count("REPARTITION_BY_NUM") == 2
