@@ -99,3 +99,9 @@ def test_requests_meet_forecasts_in_the_last_join(spark):
     assert out.count() == 50 * 300 == out.select("request_id", "meal_id").distinct().count()
     plan = plan_text(out)
     assert "Exchange" not in plan[:plan.index("Join")] and plan.count("REPARTITION_BY_NUM") == 2
+
+
+def test_adjusted_demand_comes_from_the_last_join(spark, sf001):
+    plan = plan_text(calendars.date_adjusted_demand(spark, sf001))
+    assert "Exchange" not in plan[:plan.index("Join")]
+    assert plan.count("REPARTITION_BY_NUM") == 2
