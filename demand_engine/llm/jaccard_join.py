@@ -6,6 +6,8 @@ The join is exact and runs in two steps.
 smaller size. Sizes are cut into bands, and in each band the hash space into
 more slices than there can be differences, so similar sets agree in a whole slice.
 Sets that agree in a slice get into one tile; most sets agree with no other.
+Sets with the same smallest hashes share a tile from the start and stand for one
+another there, so a large group of near copies brings few links, not one per set and slice.
 
 *Comparison.* Inside a tile, pairs of fitting size are compared by bitmaps: the
 bits in which two parity bitmaps differ bound the overlap from above. What is
@@ -63,6 +65,11 @@ def set_hash(shingles: np.ndarray) -> int:
                .view(np.int64)[0])
 
 
+def anchor(shingles: np.ndarray) -> int:
+    """Names the set's smallest hashes, which most near copies have in common."""
+    return set_hash(shingles[:4])
+
+
 def slice_keys(shingles: np.ndarray, threshold: float) -> np.ndarray:
     """Keys of the set's slices in its own size band and the one below.
 
@@ -129,48 +136,54 @@ def jaccard_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataF
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            size, node = np.zeros(b.num_rows, np.int64), np.zeros(b.num_rows, np.int64)
+            size, node, near = np.zeros((3, b.num_rows), np.int64)
             for row, s in shingle_sets(b["text"], n):
-                size[row], node[row] = len(s), set_hash(s)
-            yield pa.record_batch([b["doc_id"], pa.array(size), pa.array(node)], ["doc_id", "n_shingles", "node"])
+                size[row], node[row], near[row] = len(s), set_hash(s), anchor(s)
+            yield pa.record_batch([b["doc_id"], *map(pa.array, (size, node, near))], ["doc_id", "n_shingles", "node", "anchor"])
 
     def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            sets = {set_hash(s): slice_keys(s, threshold) for _, s in shingle_sets(b["text"], n)}
-            keys = np.concatenate([np.zeros(0, np.uint64), *sets.values()])
-            nodes = np.repeat(np.array(list(sets), np.int64), [len(k) for k in sets.values()])
+            sets = {set_hash(s): (anchor(s), slice_keys(s, threshold)) for _, s in shingle_sets(b["text"], n)}
+            keys = np.concatenate([np.zeros(0, np.uint64), *(k for _, k in sets.values())])
+            anchors = np.repeat(np.array([a for a, _ in sets.values()], np.int64), [len(k) for _, k in sets.values()])
             bucket = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-            order = np.lexsort((nodes, bucket))
-            keys, nodes, bucket = keys[order], nodes[order], bucket[order]
-            # A node is written once for all its keys in a bucket.
-            run = np.flatnonzero(np.r_[True, (nodes[1:] != nodes[:-1]) | (bucket[1:] != bucket[:-1])][:len(keys)])
+            order = np.lexsort((keys, anchors, bucket))
+            keys, anchors, bucket = keys[order], anchors[order], bucket[order]
+            once = np.r_[True, (keys[1:] != keys[:-1]) | (anchors[1:] != anchors[:-1])][:len(keys)]
+            keys, anchors, bucket = keys[once], anchors[once], bucket[once]
+            # An anchor is written once for all its keys in a bucket.
+            run = np.flatnonzero(np.r_[True, (anchors[1:] != anchors[:-1]) | (bucket[1:] != bucket[:-1])][:len(keys)])
             held = np.diff(np.r_[run, len(keys)]).astype(np.uint32)
             ends = np.searchsorted(bucket, np.arange(buckets + 1))
             runs = np.searchsorted(run, ends)
             full = np.flatnonzero(np.diff(ends))
             yield pa.record_batch([pa.array(full.astype(np.int32)),
                                    pa.array([pack(keys[ends[i]:ends[i + 1]]) for i in full], pa.binary()),
-                                   pa.array([pack(nodes[run[runs[i]:runs[i + 1]]]) for i in full], pa.binary()),
+                                   pa.array([pack(anchors[run[runs[i]:runs[i + 1]]]) for i in full], pa.binary()),
                                    pa.array([pack(held[runs[i]:runs[i + 1]]) for i in full], pa.binary())],
-                                  ["bucket", "keys", "nodes", "held"])
+                                  ["bucket", "keys", "anchors", "held"])
 
     def agreeing(rows: pd.DataFrame) -> pd.DataFrame:
         keys = np.concatenate([unpack(k, np.uint64) for k in rows["keys"]])
-        nodes = np.concatenate([np.repeat(unpack(k, np.int64), unpack(h, np.uint32))
-                                for k, h in zip(rows["nodes"], rows["held"])])
-        order = np.lexsort((nodes, keys))
-        keys, nodes = keys[order], nodes[order]
+        anchors = np.concatenate([np.repeat(unpack(k, np.int64), unpack(h, np.uint32))
+                                  for k, h in zip(rows["anchors"], rows["held"])])
+        order = np.lexsort((anchors, keys))
+        keys, anchors = keys[order], anchors[order]
         first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-        least = np.repeat(nodes[first], np.diff(np.r_[first, len(keys)]))
-        return pd.DataFrame({"a": nodes, "b": least})[nodes != least].drop_duplicates()
+        least = np.repeat(anchors[first], np.diff(np.r_[first, len(keys)]))
+        return pd.DataFrame({"a": anchors, "b": least})[anchors != least].drop_duplicates()
 
-    sets = settle(docs.mapInArrow(measured, "doc_id long, n_shingles long, node long"))
-    tiles = connected_components(docs.select("text").mapInArrow(sliced, "bucket int, keys binary, nodes binary, held binary")
+    sets = settle(docs.mapInArrow(measured, "doc_id long, n_shingles long, node long, anchor long"))
+    tiles = connected_components(docs.select("text").mapInArrow(sliced, "bucket int, keys binary, anchors binary, held binary")
                                  .groupBy("bucket").applyInPandas(agreeing, "a long, b long"))
     known = sets.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least_id"),
-                                                             F.first("n_shingles").alias("n_shingles"))
-    members = settle(tiles.withColumnRenamed("component", "tile").join(known, "node"))
+                                                             F.first("n_shingles").alias("n_shingles"),
+                                                             F.first("anchor").alias("anchor"))
+    placed = known.join(tiles.withColumnRenamed("node", "anchor"), "anchor", "left").select(
+        "node", "least_id", "n_shingles", F.coalesce("component", "anchor").alias("tile"))
+    members = settle(placed.join(placed.groupBy("tile").count().where("count > 1").select("tile"), "tile"))
     linked = connected_components(_compare(docs, members, n, threshold))
+    known = known.drop("anchor")
     least = linked.join(known, "node").groupBy("component").agg(F.min("least_id").alias("component_id"))
     found = known.join(linked, "node", "left").join(least, "component", "left").select(
         "node", F.coalesce("component_id", "least_id").alias("component_id"))
