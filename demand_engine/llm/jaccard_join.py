@@ -20,6 +20,7 @@ meet pairwise, and components are found on the links between nodes.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,10 +30,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demand_engine.llm import texts
-from demand_engine.llm.components import connected_components
+from demand_engine.llm.components import connected_components, local_stars
 from demand_engine.llm.texts import pack, read_table, settle, unpack
 
 BITS = 4096
+#: Slice keys that are looked at together. Within them, sets that agree in several slices are linked only once.
+BUCKET_KEYS = 1_000_000
 #: Shingles that one side of a comparison task holds.
 BLOCK_SHINGLES = 4_000_000
 _FACTOR = np.uint64(0x9FB21C651E98DF25)
@@ -130,9 +133,7 @@ def jaccard_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataF
     there are none. Null texts and texts without words have no shingles and no
     links.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -171,9 +172,11 @@ def jaccard_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataF
         keys, anchors = keys[order], anchors[order]
         first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
         least = np.repeat(anchors[first], np.diff(np.r_[first, len(keys)]))
-        return pd.DataFrame({"a": anchors, "b": least})[anchors != least].drop_duplicates()
+        return pd.DataFrame(dict(zip("ab", local_stars(anchors, least))))
 
     sets = settle(docs.mapInArrow(measured, "doc_id long, n_shingles long, node long, anchor long"))
+    keys = sets.where("n_shingles > 0").agg(F.sum(2 + 2 * (1 / threshold - 1) * F.col("n_shingles"))).first()[0] or 0
+    buckets = max(1, math.ceil(keys / BUCKET_KEYS))
     tiles = connected_components(docs.select("text").mapInArrow(sliced, "bucket int, keys binary, anchors binary, held binary")
                                  .groupBy("bucket").applyInPandas(agreeing, "a long, b long"))
     known = sets.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least_id"),

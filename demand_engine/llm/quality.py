@@ -27,6 +27,8 @@ RIDGE = 1e-1
 #: Most labelled documents that training uses, chosen by a hash of their ids.
 MOST_LABELLED = 40_000
 SUMMING_TASKS = 16
+#: Texts whose features are held at once while they are scored.
+SCORED_ROWS = 500
 
 # Byte classes: lower case, upper case, digit, sentence mark, other symbol, space, line end, non-ASCII.
 _CLASS = np.full(256, 4, np.int64)
@@ -89,7 +91,8 @@ class QualityModel:
         return np.column_stack([waves, np.ones(len(x))])
 
     def raw(self, x: np.ndarray) -> np.ndarray:
-        return self.features(x) @ self.weights
+        pieces = [self.features(x[i:i + SCORED_ROWS]) @ self.weights for i in range(0, len(x), SCORED_ROWS)]
+        return np.concatenate([np.zeros(0), *pieces])
 
     def score(self, x: np.ndarray) -> np.ndarray:
         return np.interp(self.raw(x), self.scores, self.probabilities)
