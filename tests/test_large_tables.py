@@ -9,7 +9,7 @@ from demand_engine.operators import features as ft
 from demand_engine.operators import forecasting as fc
 from demand_engine.operators.history import latest_per_key
 from demand_engine.operators.requests import place_key
-from demand_engine.plans import calendars, forecasting, profiling
+from demand_engine.plans import calendars, delivery, forecasting, profiling
 from demand_engine.plans.common import history
 
 from .test_plans import plan_text
@@ -29,6 +29,21 @@ def test_a_fit_computes_its_rows_once(spark):
     assert model.transform(rows).count() == 200
 
 
+def test_a_delivery_is_merged_once(spark, tmp_path, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            seen.add(len(frame))
+            yield frame
+
+    rows = spark.createDataFrame([(1, 2, week, None) for week in range(5)],
+                                 "center_id long, meal_id long, week int, num_orders double")
+    monkeypatch.setattr(delivery, "merged_history", lambda *_: rows.mapInPandas(counted, rows.schema))
+    assert delivery.forecast_after_delivery(spark, str(tmp_path), root=str(tmp_path / "root")).count() == 0
+    assert seen.value == 5
+
+
 def test_a_fit_deals_its_rows_by_their_number(spark, monkeypatch):
     class Pipeline:
         def fit(self, rows):
